@@ -1,0 +1,20 @@
+"""Broadcast a join side only behind a checked row bound.
+
+A manifest or a set of months is small, but its size is checked, not
+assumed: the side is counted first, and it is broadcast only under the
+bound. Beyond it the join is left to Spark's sort-merge join, where AQE
+splits skewed partitions at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

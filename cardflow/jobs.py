@@ -194,7 +194,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gold(name):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return layers(spark, data_dir).gold(name)
+        return layers(spark, data_dir).refresh_gold([name])[name]
     job.__name__ = name
     job.__doc__ = f"Store and return the {name.replace('_', ' ')} gold table."
     return job
@@ -428,3 +428,36 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 dashboard_refresh_job.__name__ = "dashboard_refresh"
+
+
+# Streaming -----------------------------------------------------------------------
+
+def _stream_lake(spark: SparkSession, data_dir: str, name: str):
+    """A fresh lake whose raw layer is loaded batch by batch in landing order."""
+    lake = _fresh_lake(spark, name)
+    txns, manifest = _txns(spark, data_dir), _manifest(spark, data_dir)
+    for b in batch_ids(landing.bronze_ingest(txns, manifest)):
+        lake.ingest_bronze(txns, manifest, batches=[b])
+    return lake
+
+
+def silver_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the raw layer as a stream into the cleaned layer, upserting by key."""
+    from cardflow.streaming import upsert
+
+    lake = _stream_lake(spark, data_dir, "silver_stream_upsert")
+    paths = upsert.stream_paths(lake.store.root)
+    return upsert.run_silver_upsert(spark, lake.store.path("bronze", "transactions"), lake.store,
+                                    AS_OF, paths["upsert_checkpoint"], paths["events"])
+
+
+def monthly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals kept current from the silver upsert stream."""
+    from cardflow.streaming import upsert
+
+    lake = _stream_lake(spark, data_dir, "monthly_summary_stream")
+    paths = upsert.stream_paths(lake.store.root)
+    upsert.run_silver_upsert(spark, lake.store.path("bronze", "transactions"), lake.store,
+                             AS_OF, paths["upsert_checkpoint"], paths["events"])
+    return upsert.run_monthly_stream(spark, lake.store, AS_OF, paths["events"],
+                                     paths["monthly_checkpoint"])

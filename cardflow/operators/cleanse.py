@@ -139,11 +139,11 @@ def annotate_copies(bronze: DataFrame, key: str = KEY) -> DataFrame:
     groups = _copy_groups(bronze, key)
     order_cols = survivor_columns(cols, key)
     order_struct = F.struct(*[F.col(c) for c in order_cols])
-    per_key = groups.groupBy(key).agg(
+    per_key = groups.groupBy(F.col(key).alias("_key")).agg(
         F.sum("_copies").alias("copy_count"),
         F.max(order_struct).alias("_top"),
     )
-    joined = groups.join(per_key, on=groups[key].eqNullSafe(per_key[key]), how="inner").drop(per_key[key])
+    joined = groups.join(per_key, on=F.col(key).eqNullSafe(F.col("_key")), how="inner").drop("_key")
     best = F.col(key).isNotNull() & (order_struct == F.col("_top"))
     return joined.withColumn("_best", best).drop("_top")
 

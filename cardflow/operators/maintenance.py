@@ -76,12 +76,12 @@ def apply_compaction(inventory: DataFrame, plan: DataFrame, now: datetime | str,
     version = files.groupBy("table_name").agg(
         (F.greatest(F.max("added_version"), F.coalesce(F.max("removed_version"), F.lit(-1))) + 1)
         .alias("_new_version"))
-    keys = plan.select("table_name", "partition_value", F.lit(True).alias("_planned"))
+    keys = plan.select(F.col("table_name").alias("_pt"), F.col("partition_value").alias("_pp"),
+                       F.lit(True).alias("_planned"))
     ts = F.lit(now).cast("timestamp")
-    marked = (files.join(keys, on=[files["table_name"] == keys["table_name"],
-                                   files["partition_value"].eqNullSafe(keys["partition_value"])],
-                         how="left")
-              .drop(keys["table_name"]).drop(keys["partition_value"])
+    marked = (files.join(keys, on=[F.col("table_name") == F.col("_pt"),
+                                   F.col("partition_value").eqNullSafe(F.col("_pp"))], how="left")
+              .drop("_pt", "_pp")
               .join(version, "table_name"))
     rewritten = F.coalesce(F.col("_planned"), F.lit(False)) & _live() & \
         (F.col("size_bytes") < F.lit(target_bytes))

@@ -32,8 +32,11 @@ def value_text(col: Column, dtype: T.DataType, name: str) -> Column:
         return col.cast("string")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         scale = 2 if name in MONEY_COLUMNS else 6
-        fixed = col.try_cast(f"decimal(38,{scale})").cast("string")
-        return F.coalesce(fixed, col.cast("string"))
+        # A compact decimal (precision 18, backed by a long) covers every
+        # realistic value; wider values fall back to a 38-digit decimal.
+        compact = col.try_cast(f"decimal(18,{scale})").cast("string")
+        wide = col.try_cast(f"decimal(38,{scale})").cast("string")
+        return F.coalesce(compact, wide, col.cast("string"))
     if isinstance(dtype, T.DateType):
         return col.cast("string")
     if isinstance(dtype, T.TimestampType):
@@ -63,11 +66,25 @@ def with_row_hash(df: DataFrame, columns: Iterable[str] | None = None,
     return df.withColumn(name, row_hash_column(df, columns))
 
 
+def hash_prefix_parts(h: Column) -> list[Column]:
+    """The first 15 hex digits of a hash as three 20-bit integers, most significant first."""
+    return [F.conv(F.substring(h, 1 + 5 * i, 5), 16, 10).cast("long") for i in range(3)]
+
+
 def hash_prefix_value(h: Column) -> Column:
     """The first 15 hex digits of a hash as an exact integer (below 2**60)."""
-    return F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(20,0)")
+    hi, mid, lo = hash_prefix_parts(h)
+    return hi * F.lit(1 << 40) + mid * F.lit(1 << 20) + lo
 
 
 def fingerprint_sum(h: Column) -> Column:
-    """Aggregate: the table fingerprint of a hash column, as decimal text ('0' if empty)."""
-    return F.coalesce(F.sum(hash_prefix_value(h)), F.lit(0).cast("decimal(30,0)")).cast("string")
+    """Aggregate: the table fingerprint of a hash column, as decimal text ('0' if empty).
+
+    Each 20-bit part is summed as a long (exact below 2**43 rows, so the
+    sums stay on the fast hash-aggregate path) and the parts are combined
+    once, as a 38-digit decimal, after aggregation.
+    """
+    sums = [F.coalesce(F.sum(p), F.lit(0).cast("long")).cast("decimal(38,0)") for p in hash_prefix_parts(h)]
+    total = sums[0] * F.lit(1 << 40).cast("decimal(38,0)") + \
+        sums[1] * F.lit(1 << 20).cast("decimal(38,0)") + sums[2]
+    return total.cast("decimal(38,0)").cast("string")

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cardflow.functions.encode import encoded_value
 from cardflow.functions.money import (
     avg_cents, cents, cents_to_double, currency_text, hundredths_text, percent_2dp,
     rounded_ratio,
@@ -205,13 +207,24 @@ def unique_counts(silver: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("merchant", "category")).alias("unique_merchant_categories"))
 
 
-def approx_unique_counts(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the three distinct counts (about 1% error)."""
-    return silver.agg(
-        F.approx_count_distinct("cc_num", rsd).cast("double").alias("approx_customers"),
-        F.approx_count_distinct("merchant", rsd).cast("double").alias("approx_merchants"),
-        F.approx_count_distinct(F.struct("merchant", "category"), rsd).cast("double")
-        .alias("approx_merchant_categories"))
+def approx_unique_counts(silver: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimates of the three distinct counts.
+
+    ``lg_k = 14`` gives a relative standard error of about 0.8%. The
+    sketches are object aggregates updated in O(1) per row and merged
+    map-side, so the cost does not grow with the sketch size per row. A
+    (merchant, category) pair is sketched through its length-prefixed
+    encoding, so a null in either part is a value of its own.
+    """
+    pair = F.concat(encoded_value(F.col("merchant"), T.StringType(), "merchant"),
+                    encoded_value(F.col("category"), T.StringType(), "category"))
+
+    def estimate(col):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
+
+    return silver.agg(estimate(F.col("cc_num")).alias("approx_customers"),
+                      estimate(F.col("merchant")).alias("approx_merchants"),
+                      estimate(pair).alias("approx_merchant_categories"))
 
 
 def headline_metrics(silver: DataFrame, monthly: DataFrame, merchants: DataFrame) -> DataFrame:

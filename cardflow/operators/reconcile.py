@@ -32,14 +32,32 @@ def _status(ok: Column) -> Column:
     return F.when(ok, "PASS").otherwise("FAIL")
 
 
+def side_by_side(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One-row frames as one row: each column ``c`` of frame ``tag`` becomes ``tag_c``.
+
+    The frames are stacked with a side tag and folded by one aggregate, so
+    combining them never needs a join.
+    """
+    columns = {tag: df.schema.fields for tag, df in frames.items()}
+    parts = []
+    for i, (tag, df) in enumerate(frames.items()):
+        cols = [F.lit(i).alias("_side")]
+        for other, fields in columns.items():
+            for f in fields:
+                name = f"{other}_{f.name}"
+                cols.append(F.col(f.name).alias(name) if other == tag else F.lit(None).cast(f.dataType).alias(name))
+        parts.append(df.select(*cols))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    aggs = [F.max(F.when(F.col("_side") == i, F.col(f"{tag}_{f.name}"))).alias(f"{tag}_{f.name}")
+            for i, (tag, fields) in enumerate(columns.items()) for f in fields]
+    return stacked.agg(*aggs)
+
+
 def _pair(src: DataFrame, dst: DataFrame, names: Sequence[str]) -> DataFrame:
     """Two one-row frames with the same columns as one row of src_* and dst_* columns."""
-    s = src.select(F.lit(0).alias("_side"), *names)
-    d = dst.select(F.lit(1).alias("_side"), *names)
-    aggs = []
-    for side, tag in ((0, "src"), (1, "dst")):
-        aggs += [F.max(F.when(F.col("_side") == side, F.col(n))).alias(f"{tag}_{n}") for n in names]
-    return s.unionByName(d).agg(*aggs)
+    return side_by_side({"src": src.select(*names), "dst": dst.select(*names)})
 
 
 def _rows(df: DataFrame) -> DataFrame:
@@ -215,12 +233,9 @@ def reconcile(src: DataFrame, dst: DataFrame, key: str = KEY,
     of the duplicate check on the target; the seven rows are unpacked from
     the combined one-row result.
     """
-    names = ["rows", "cents", "nonpositive", "fingerprint"]
-    p = _pair(layer_metrics(src, compare_columns, True, key),
-              layer_metrics(dst, compare_columns, False, key), names)
-    dup = _duplicate_key_count(dst, key)
-    one = F.lit(1)
-    row = p.withColumn("_k", one).join(F.broadcast(dup.withColumn("_k", one)), "_k").drop("_k")
+    row = side_by_side({"src": layer_metrics(src, compare_columns, True, key),
+                        "dst": layer_metrics(dst, compare_columns, False, key),
+                        "dup": _duplicate_key_count(dst, key)})
     missing = missing_columns(src.columns, dst.columns)
     rows_ok = F.col("src_rows") == F.col("dst_rows")
     amount_ok = F.col("src_cents").eqNullSafe(F.col("dst_cents"))
@@ -244,8 +259,8 @@ def reconcile(src: DataFrame, dst: DataFrame, key: str = KEY,
                     cents_to_double(F.col("dst_cents")).cast("decimal(38,2)").cast("string"))),
         verdict(VALIDATIONS[3], rows_ok, fmt("source hashes %d, target hashes %d",
                                              F.col("src_rows"), F.col("dst_rows"))),
-        verdict(VALIDATIONS[4], F.col("duplicate_keys") == 0,
-                fmt("repeated keys in target: %d", F.col("duplicate_keys"))),
+        verdict(VALIDATIONS[4], F.col("dup_duplicate_keys") == 0,
+                fmt("repeated keys in target: %d", F.col("dup_duplicate_keys"))),
         verdict(VALIDATIONS[5], F.col("dst_nonpositive") == 0,
                 fmt("target rows with amt <= 0: %d", F.col("dst_nonpositive"))),
         verdict(VALIDATIONS[6], content_ok,

@@ -261,9 +261,10 @@ def headline_metrics(silver: DataFrame, monthly: DataFrame, merchants: DataFrame
         cents_to_double(F.col("_cents")).alias("total_amount"),
         "unique_customers", "unique_merchants",
         ym("_first").alias("first_month"), ym("_last").alias("last_month"))
-    # Each side is one row at most; a left join on a constant keeps the base row.
-    one = F.lit(1)
-    out = (row.withColumn("_k", one)
-           .join(F.broadcast(peak.withColumn("_k", one)), "_k", "left")
-           .join(F.broadcast(top.withColumn("_k", one)), "_k", "left").drop("_k"))
-    return out
+    # Three frames of at most one row each, folded into one row without a join.
+    from cardflow.operators.reconcile import side_by_side
+
+    wide = side_by_side({"base": row, "peak": peak, "top": top})
+    return wide.select(*[F.col(f"base_{c}").alias(c) for c in row.columns],
+                       *[F.col(f"peak_{c}").alias(c) for c in peak.columns],
+                       *[F.col(f"top_{c}").alias(c) for c in top.columns])

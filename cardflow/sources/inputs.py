@@ -36,7 +36,8 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     ``source_file`` is taken from the file the row came in when the files do
     not carry it themselves.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
     else:

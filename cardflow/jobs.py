@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.encode import with_row_hash
 from cardflow.operators import audit, cleanse, diff, maintenance, reconcile as rc, reports, summaries
-from cardflow.plans.batches import batch_ids, daily_batch_run, merge_batches
+from cardflow.plans import batches as batch_plan
+from cardflow.plans.batches import batch_ids, merge_batches
 from cardflow.plans.dashboard import dashboard_refresh
 from cardflow.plans.lakehouse import Lakehouse
 from cardflow.plans.merge import MonthlyGold, SilverMerge
@@ -405,8 +406,6 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Earlier batches are loaded in bulk (the merge's end state equals a full
     build), then the latest batch goes through the incremental path.
     """
-    from cardflow.plans import batches as plan
-
     lake = _fresh_lake(spark, "daily_batch_run")
     txns, manifest = _txns(spark, data_dir), _manifest(spark, data_dir)
     all_batches = batch_ids(landing.bronze_ingest(txns, manifest))
@@ -416,7 +415,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
         merge = SilverMerge(spark, lake.store, AS_OF)
         merge.bootstrap(bronze)
         MonthlyGold(spark, lake.store).rebuild(merge.silver())
-    return plan.daily_batch_run(spark, lake, txns, manifest, latest, AS_OF,
+    return batch_plan.daily_batch_run(spark, lake, txns, manifest, latest, AS_OF,
                                 datetime.now(timezone.utc), RECON_PIPELINE, RECON_EXECUTOR)
 
 

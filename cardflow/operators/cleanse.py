@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.text import TITLE_COLUMNS, UPPER_COLUMNS, title_case, upper_case
 from cardflow.functions.timeparse import normalized_time_text, parse_utc_timestamp
-from cardflow.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from cardflow.schemas import SILVER_COLUMNS
 
 KEY = "trans_num"
 ORDER_LEAD = ("ingestion_timestamp", "source_file")
@@ -135,7 +135,7 @@ def annotate_copies(bronze: DataFrame, key: str = KEY) -> DataFrame:
     side, and the join back is a sort-merge join that AQE splits when one key
     is hot.
     """
-    cols = [c for c in bronze.columns]
+    cols = list(bronze.columns)
     groups = _copy_groups(bronze, key)
     order_cols = survivor_columns(cols, key)
     order_struct = F.struct(*[F.col(c) for c in order_cols])

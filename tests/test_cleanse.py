@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from cardflow.operators import cleanse, reconcile as rc
 from tests.rows import T1, T2, bronze_df, txn
 

@@ -380,7 +380,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = _inventory(spark, data_dir)
     plan = maintenance.compaction_plan(inv)
     lake = _fresh_lake(spark, "compact_table")
-    stored_plan = lake.store.write(plan.coalesce(1), "maintenance", "compaction_plan")
+    stored_plan = lake.store.write(plan.hint("rebalance"), "maintenance", "compaction_plan")
     lake.store.write(maintenance.apply_compaction(inv, stored_plan, MAINTENANCE_NOW).hint("rebalance"),
                      "maintenance", "table_files")
     return stored_plan

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,12 @@ def start_silver_upsert(spark: SparkSession, bronze_path: str, store: TableStore
     merge = SilverMerge(spark, store, as_of)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        result = merge.apply_batch(batch)
+        # The merge reads the micro-batch several times; keep it rather than re-read the files.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            result = merge.apply_batch(batch)
+        finally:
+            batch.unpersist()
         touched = [(int(epoch), m) for m in result.touched_months]
         if touched:
             spark.createDataFrame(touched, TOUCHED).coalesce(1).write.mode("append").parquet(events_path)

@@ -319,6 +319,20 @@ layer_freshness = _layered(rc.layer_freshness, "layer_freshness")
 schema_compare = _layered(rc.schema_compare, "schema_compare")
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load batch, rows that landed after the previous batch had landed."""
+    from cardflow.operators import arrivals
+
+    return arrivals.late_arrivals(_bronze(spark, data_dir))
+
+
+def card_holder_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards held under more than one holder variant."""
+    from cardflow.operators import arrivals
+
+    return arrivals.card_holder_drift(_silver(spark, data_dir))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.load_summary(_bronze(spark, data_dir))
 

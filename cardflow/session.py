@@ -7,7 +7,6 @@ when the setting is absent (a laptop or a test) is a private folder made.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,11 +59,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, if it is local."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -59,6 +59,19 @@ def manifest_reconcile(txns: DataFrame, manifest: DataFrame) -> DataFrame:
         "batch_id", "landed_at", state.alias("file_state"))
 
 
+def list_landed_files(spark, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Files present in a landing folder: path, size and modification time.
+
+    Reads file metadata through the ``binaryFile`` source with the content
+    column pruned, so no file body is read; it shows whether files arrived
+    before a load is started.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(path))
+    return files.select(F.col("path").alias("source_file"), F.col("length").alias("n_bytes"),
+                        F.col("modificationTime").alias("modified_at"))
+
+
 def landing_inventory(manifest: DataFrame) -> DataFrame:
     """Per load batch (null batch one row): files, bytes and arrival window."""
     return manifest.groupBy("batch_id").agg(

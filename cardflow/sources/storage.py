@@ -58,7 +58,3 @@ class TableStore:
             return True
         except Exception:
             return False
-
-    def known_tables(self) -> list[tuple[str, str]]:
-        """Tables written through this store, in the order first written."""
-        return list(self._schemas.keys())

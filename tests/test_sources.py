@@ -35,3 +35,14 @@ def test_unlisted_files_keep_rows_with_null_lineage(spark, data_root):
     listed = manifest.select("source_file")
     unlisted = txns.join(listed, "source_file", "left_anti").count()
     assert bronze.filter(F.col("batch_id").isNull() & F.col("ingestion_timestamp").isNull()).count() >= unlisted > 0
+
+
+def test_landed_file_listing_reads_metadata_only(spark, scratch):
+    from cardflow.sources.landing import list_landed_files
+
+    df = spark.createDataFrame([("k1", 5.0), ("k2", 6.0)], "trans_num string, amt double")
+    df.coalesce(1).write.option("header", True).csv(f"{scratch}/landing/2024/01/01")
+    listed = list_landed_files(spark, f"{scratch}/landing")
+    rows = listed.collect()
+    assert len(rows) == 1 and rows[0].source_file.endswith(".csv") and rows[0].n_bytes > 0
+    assert "content" not in listed._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1][:200]

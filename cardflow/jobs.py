@@ -81,7 +81,7 @@ def _signature(data_dir: str) -> str:
 def layers(spark: SparkSession, data_dir: str) -> Layers:
     """The stored layers for ``data_dir``, built on first use in this application."""
     shared_dir(spark)
-    key = (spark.sparkContext.applicationId, _signature(data_dir))
+    key = (spark.conf.get("spark.app.id", None) or id(spark), _signature(data_dir))
     if key not in _LAYERS:
         _LAYERS[key] = Layers(spark, data_dir)
     return _LAYERS[key]

@@ -199,12 +199,32 @@ def sample_rows(df: DataFrame, n: int = 10, label: str | None = None) -> DataFra
     return df.limit(n).select(*cols)
 
 
+def distinct_count(df: DataFrame, *columns: str, skip_nulls: bool = True, name: str = "n") -> DataFrame:
+    """One row: the number of distinct values of ``columns``.
+
+    A grouping by the columns (combined on the map side) followed by a
+    count: one pruned scan per count and no row expansion, unlike several
+    ``count(DISTINCT ...)`` in one aggregate.
+    """
+    source = df.select(*columns)
+    if skip_nulls:
+        for c in columns:
+            source = source.filter(F.col(c).isNotNull())
+    return source.groupBy(*columns).agg(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias(name))
+
+
 def unique_counts(silver: DataFrame) -> DataFrame:
     """Exact distinct cards, merchants and (merchant, category) pairs (nulls as values)."""
-    return silver.agg(
-        F.count_distinct("cc_num").alias("unique_customers"),
-        F.count_distinct("merchant").alias("unique_merchants"),
-        F.count_distinct(F.struct("merchant", "category")).alias("unique_merchant_categories"))
+    from cardflow.operators.reconcile import side_by_side
+
+    wide = side_by_side({
+        "c": distinct_count(silver, "cc_num", name="unique_customers"),
+        "m": distinct_count(silver, "merchant", name="unique_merchants"),
+        "p": distinct_count(silver, "merchant", "category", skip_nulls=False,
+                            name="unique_merchant_categories")})
+    return wide.select(F.col("c_unique_customers").alias("unique_customers"),
+                       F.col("m_unique_merchants").alias("unique_merchants"),
+                       F.col("p_unique_merchant_categories").alias("unique_merchant_categories"))
 
 
 def approx_unique_counts(silver: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -233,8 +253,6 @@ def headline_metrics(silver: DataFrame, monthly: DataFrame, merchants: DataFrame
         F.count(F.lit(1)).alias("total_records"),
         F.sum("is_fraud").cast("long").alias("fraud_transactions"),
         F.sum(cents("amt")).alias("_cents"),
-        F.count_distinct("cc_num").alias("unique_customers"),
-        F.count_distinct("merchant").alias("unique_merchants"),
         F.min(F.when(F.col("transaction_timestamp").isNotNull(),
                      F.struct("transaction_year", "transaction_month"))).alias("_first"),
         F.max(F.when(F.col("transaction_timestamp").isNotNull(),
@@ -259,12 +277,17 @@ def headline_metrics(silver: DataFrame, monthly: DataFrame, merchants: DataFrame
         "total_records", "fraud_transactions",
         percent_2dp(F.coalesce(F.col("fraud_transactions"), F.lit(0)), F.col("total_records")).alias("fraud_pct"),
         cents_to_double(F.col("_cents")).alias("total_amount"),
-        "unique_customers", "unique_merchants",
         ym("_first").alias("first_month"), ym("_last").alias("last_month"))
-    # Three frames of at most one row each, folded into one row without a join.
+    # Frames of at most one row each, folded into one row without a join.
     from cardflow.operators.reconcile import side_by_side
 
-    wide = side_by_side({"base": row, "peak": peak, "top": top})
-    return wide.select(*[F.col(f"base_{c}").alias(c) for c in row.columns],
+    wide = side_by_side({"base": row, "peak": peak, "top": top,
+                         "cards": distinct_count(silver, "cc_num", name="unique_customers"),
+                         "merchants": distinct_count(silver, "merchant", name="unique_merchants")})
+    b = lambda c: F.col(f"base_{c}").alias(c)
+    return wide.select(b("total_records"), b("fraud_transactions"), b("fraud_pct"), b("total_amount"),
+                       F.col("cards_unique_customers").alias("unique_customers"),
+                       F.col("merchants_unique_merchants").alias("unique_merchants"),
+                       b("first_month"), b("last_month"),
                        *[F.col(f"peak_{c}").alias(c) for c in peak.columns],
                        *[F.col(f"top_{c}").alias(c) for c in top.columns])

@@ -25,3 +25,38 @@ def test_ingest_resumes_after_stop(spark, data_root, scratch):
     key = lambda rows: sorted(normalized(rows), key=repr)
     assert key(out.collect()) == key(expected.collect())
     assert again.count() == expected.count()
+
+
+def test_upsert_and_monthly_streams_resume_from_checkpoints(spark, data_root, scratch):
+    from cardflow.operators import cleanse, summaries
+    from cardflow.plans.batches import batch_ids
+    from cardflow.plans.lakehouse import Lakehouse
+    from cardflow.streaming import upsert
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    txns, manifest = inputs.read_card_txns(spark, data_dir), inputs.read_landing_files(spark, data_dir)
+    lake = Lakehouse(spark, scratch)
+    paths = upsert.stream_paths(scratch)
+    bronze_path = lake.store.path("bronze", "transactions")
+    batches = batch_ids(landing.bronze_ingest(txns, manifest))
+
+    def drain():
+        upsert.run_silver_upsert(spark, bronze_path, lake.store, "2024-07-01",
+                                 paths["upsert_checkpoint"], paths["events"], max_files_per_trigger=2)
+        return upsert.run_monthly_stream(spark, lake.store, "2024-07-01", paths["events"],
+                                         paths["monthly_checkpoint"])
+
+    for b in batches[:2]:
+        lake.ingest_bronze(txns, manifest, batches=[b])
+    drain()
+    for b in batches[2:]:
+        lake.ingest_bronze(txns, manifest, batches=[b])
+    monthly = drain()
+    from cardflow.plans.merge import SilverMerge
+
+    silver = SilverMerge(spark, lake.store, "2024-07-01").silver()
+    full = cleanse.build_silver(landing.bronze_ingest(txns, manifest).filter(F.col("batch_id").isNotNull()),
+                                "2024-07-01")
+    key = lambda df: sorted(normalized(df.collect()), key=repr)
+    assert key(silver) == key(full)
+    assert key(monthly) == key(summaries.monthly_summary(full))

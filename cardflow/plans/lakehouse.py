@@ -74,3 +74,27 @@ class Lakehouse:
 
     def gold(self, name: str) -> DataFrame:
         return self.store.read("gold", name)
+
+    # Catalog --------------------------------------------------------------
+    def register(self, tables: Iterable[tuple[str, str]] | None = None) -> list[str]:
+        """Expose stored layer tables in the session catalog as ``layer.table``."""
+        tables = list(tables) if tables is not None else [
+            t for t in [BRONZE_TABLE, SILVER_TABLE, RESULTS_TABLE] + [("gold", n) for n in GOLD_TABLES]
+            if self.store.exists(*t)]
+        return [self.store.register(layer, name) for layer, name in tables]
+
+
+def catalog_inventory(spark: SparkSession, databases: Iterable[str]) -> DataFrame:
+    """Every table of the given catalog databases with its row count, in name order."""
+    parts = []
+    for db in databases:
+        for table in sorted(spark.catalog.listTables(db), key=lambda t: t.name):
+            counted = spark.table(f"`{db}`.`{table.name}`").agg(F.count(F.lit(1)).alias("row_count"))
+            parts.append(counted.select(F.lit(db).alias("layer"), F.lit(table.name).alias("table_name"),
+                                        "row_count"))
+    if not parts:
+        return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

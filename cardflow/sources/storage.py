@@ -52,6 +52,23 @@ class TableStore:
             return df.select(*schema.names)
         return reader.load(self.path(layer, name))
 
+    def register(self, layer: str, name: str) -> str:
+        """Expose a stored table in the session catalog as ``layer.name``.
+
+        The database is created if missing. The entry is an external table
+        over the stored path, re-created so it never points at an older
+        location; dropping an external table leaves its files alone.
+        Partitions of a partitioned table are recovered from the folders.
+        """
+        qualified = f"`{layer}`.`{name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        location = self.path(layer, name).replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        if self._partitions.get((layer, name)):
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        return f"{layer}.{name}"
+
     def exists(self, layer: str, name: str) -> bool:
         try:
             self.spark.read.format("parquet").load(self.path(layer, name)).schema

@@ -46,3 +46,17 @@ def test_landed_file_listing_reads_metadata_only(spark, scratch):
     rows = listed.collect()
     assert len(rows) == 1 and rows[0].source_file.endswith(".csv") and rows[0].n_bytes > 0
     assert "content" not in listed._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1][:200]
+
+
+def test_stored_layers_register_in_the_catalog(spark, data_root, scratch):
+    from cardflow.plans.lakehouse import Lakehouse, catalog_inventory
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    lake = Lakehouse(spark, scratch)
+    bronze = lake.ingest_bronze(inputs.read_card_txns(spark, data_dir), inputs.read_landing_files(spark, data_dir))
+    silver = lake.build_silver("2024-07-01")
+    names = lake.register()
+    assert names[:2] == ["bronze.transactions", "silver.transactions"]
+    assert spark.table("bronze.transactions").count() == bronze.count()
+    inv = {(r.layer, r.table_name): r.row_count for r in catalog_inventory(spark, ["bronze", "silver"]).collect()}
+    assert inv == {("bronze", "transactions"): bronze.count(), ("silver", "transactions"): silver.count()}

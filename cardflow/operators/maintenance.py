@@ -171,16 +171,24 @@ def compact_table_files(spark: SparkSession, src_path: str, dst_path: str,
                         target_bytes: int = TARGET_BYTES, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Rewrite a Parquet table as files of about ``target_bytes`` at a new path.
 
-    The file count is planned from the stored sizes (read from file metadata,
-    no data scan); the rows are redistributed with a round-robin repartition
-    so output files come out even. Returns the compacted table.
+    Sizes and row counts come from the stored files' metadata (one small
+    aggregate). An unpartitioned table is spread round-robin over the
+    planned number of files, so output files come out even. A partitioned
+    table is rebalanced on its partition columns, which lets AQE split a
+    large partition over several writers, and each file is capped at the
+    number of rows that fills ``target_bytes``. Returns the compacted table.
     """
     src = spark.read.parquet(src_path)
-    total = stored_file_sizes(src).agg(F.sum("size_bytes")).first()[0] or 0
-    n_files = max(1, -(-int(total) // target_bytes))
-    out = src.repartition(n_files, *partition_by) if partition_by else src.repartition(n_files)
+    sizes = stored_file_sizes(src).agg(F.sum("size_bytes").alias("b"), F.sum("n_rows").alias("r")).first()
+    total, rows = int(sizes["b"] or 0), int(sizes["r"] or 0)
+    n_files = max(1, -(-total // target_bytes))
+    writer_rows = max(1, (target_bytes * rows) // total) if total and rows else 0
+    if partition_by:
+        out = src.hint("rebalance", *partition_by)
+    else:
+        out = src.repartition(n_files)
     writer = out.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("maxRecordsPerFile", writer_rows)
     writer.parquet(dst_path)
     return spark.read.schema(src.schema).parquet(dst_path).select(*src.columns)

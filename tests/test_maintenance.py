@@ -63,3 +63,15 @@ def test_compacting_a_stored_table_keeps_rows_and_fingerprint(spark, scratch):
     assert len(out.inputFiles()) < len(before.inputFiles())
     fp = lambda d: diff.fingerprint(d, ["k", "v"]).first().asDict()
     assert fp(out) == fp(before)
+
+
+def test_compacting_a_partitioned_table_keeps_rows(spark, scratch):
+    df = spark.range(0, 6000).select((F.col("id") % 3).alias("p"), F.col("id").cast("string").alias("v"))
+    src = f"{scratch}/psrc"
+    df.repartition(30).write.partitionBy("p").parquet(src)
+    out = maintenance.compact_table_files(spark, src, f"{scratch}/pdst", target_bytes=32 * 1024,
+                                          partition_by=("p",))
+    before = spark.read.parquet(src)
+    assert len(out.inputFiles()) < len(before.inputFiles())
+    fp = lambda d: diff.fingerprint(d, ["p", "v"]).first().asDict()
+    assert fp(out.select("p", "v")) == fp(before.select("p", "v"))

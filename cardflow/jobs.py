@@ -161,7 +161,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw row the cleaned layer does not keep, with its reason."""
     lay = layers(spark, data_dir)
     rows = cleanse.rejected_rows(lay.bronze, AS_OF)
-    return lay.lake.store.write(rows.hint("rebalance"), "silver", "rejected_rows")
+    return lay.lake.store.write(rows, "silver", "rejected_rows")
 
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,8 +394,8 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = _inventory(spark, data_dir)
     plan = maintenance.compaction_plan(inv)
     lake = _fresh_lake(spark, "compact_table")
-    stored_plan = lake.store.write(plan.hint("rebalance"), "maintenance", "compaction_plan")
-    lake.store.write(maintenance.apply_compaction(inv, stored_plan, MAINTENANCE_NOW).hint("rebalance"),
+    stored_plan = lake.store.write(plan, "maintenance", "compaction_plan")
+    lake.store.write(maintenance.apply_compaction(inv, stored_plan, MAINTENANCE_NOW),
                      "maintenance", "table_files")
     return stored_plan
 

@@ -44,7 +44,7 @@ def dashboard_refresh(store, bronze: DataFrame, silver: DataFrame, results: Data
     spark = silver.sparkSession
     counts = []
     for name, tile in dashboard_tiles(bronze, silver, results).items():
-        stored = store.write(tile.hint("rebalance"), "dashboard", name)
+        stored = store.write(tile, "dashboard", name)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("tile"), "row_count"))
     out = counts[0]

@@ -6,8 +6,13 @@
 * ``gold/<summary>``: the four summary tables, each replaced whole.
 * ``recon/reconciliation_results``: verdict history, partitioned by batch.
 
-Writes use the ``rebalance`` hint: AQE evens out output files and splits a
-hot batch over several writers instead of one.
+The raw layer is written with the ``rebalance`` hint on ``batch_id``: the
+input may mix many batches in each file, and without it every task would
+write a small file into every batch; AQE splits a hot batch over several
+writers. Other writes add no shuffle of their own: silver rows come out of
+the key shuffle of deduplication, already spread by key hash, and gold
+tables come out of their aggregations, whose small partitions AQE
+coalesces into fewer files.
 """
 
 from __future__ import annotations
@@ -56,7 +61,7 @@ class Lakehouse:
     def build_silver(self, as_of: date | str, bronze: DataFrame | None = None) -> DataFrame:
         """Rebuild the cleaned layer from the stored raw layer."""
         silver = build_silver(bronze if bronze is not None else self.bronze(), as_of)
-        self.store.write(silver.hint("rebalance"), *SILVER_TABLE)
+        self.store.write(silver, *SILVER_TABLE)
         return self.silver()
 
     def silver(self) -> DataFrame:
@@ -79,12 +84,12 @@ class Lakehouse:
             shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 for name in names:
-                    out[name] = self.store.write(tables[name].hint("rebalance"), "gold", name)
+                    out[name] = self.store.write(tables[name], "gold", name)
             finally:
                 shared.unpersist()
             return out
         for name in names:
-            out[name] = self.store.write(GOLD_TABLES[name](silver).hint("rebalance"), "gold", name)
+            out[name] = self.store.write(GOLD_TABLES[name](silver), "gold", name)
         return out
 
     def gold(self, name: str) -> DataFrame:

@@ -13,7 +13,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="cardflow-warehouse-")
+    session = build_session("local[*]", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardflow-tests-"))

@@ -23,6 +23,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.functions.money import int_div
 from cardflow.functions.text import TITLE_COLUMNS, UPPER_COLUMNS, title_case, upper_case
 from cardflow.functions.timeparse import normalized_time_text, parse_utc_timestamp
 from cardflow.schemas import SILVER_COLUMNS
@@ -33,6 +34,8 @@ REJECT_REASONS = ("null_key", "duplicate", "bad_amount", "bad_age")
 OUTCOMES = REJECT_REASONS + ("kept",)
 MIN_AGE_EXCLUSIVE = 18
 DAYS_PER_YEAR = 365
+# Most identical copies one task expands back into rows (see annotate_copies).
+CHUNK_ROWS = 100_000
 
 
 def survivor_columns(columns: list[str], key: str = KEY) -> list[str]:
@@ -127,13 +130,26 @@ def _copy_groups(bronze: DataFrame, key: str = KEY) -> DataFrame:
     return bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def annotate_copies(bronze: DataFrame, key: str = KEY) -> DataFrame:
+def _chunks(copies: Column, chunk_rows: int) -> Column:
+    """Chunk numbers 0..ceil(copies / chunk_rows) - 1 of a group of copies."""
+    last = int_div(copies.cast("long") - 1, F.lit(chunk_rows).cast("long"))
+    return F.explode(F.sequence(F.lit(0).cast("long"), last))
+
+
+def annotate_copies(bronze: DataFrame, key: str = KEY, chunk_rows: int | None = None) -> DataFrame:
     """Distinct raw rows with ``_copies``, ``copy_count`` and ``_best`` (is the survivor).
 
     Exact copies are collapsed first and keys are summarised with a grouped
     ``max`` of the survivor-order struct; both aggregate partially on the map
     side, and the join back is a sort-merge join that AQE splits when one key
-    is hot.
+    holds many distinct rows.
+
+    With ``chunk_rows``, a group of more than ``chunk_rows`` identical rows is
+    split into chunks (``_chunk``) before the join: the key summary is
+    repeated once per chunk of the key's largest group and the join matches
+    on (key, chunk), so the chunks of a hot group hash to different tasks and
+    no task expands more than ``chunk_rows`` copies. Nearly every row has one
+    chunk, so this costs no extra shuffle.
     """
     cols = list(bronze.columns)
     groups = _copy_groups(bronze, key)
@@ -142,31 +158,40 @@ def annotate_copies(bronze: DataFrame, key: str = KEY) -> DataFrame:
     per_key = groups.groupBy(F.col(key).alias("_key")).agg(
         F.sum("_copies").alias("copy_count"),
         F.max(order_struct).alias("_top"),
+        F.max("_copies").alias("_largest"),
     )
-    joined = groups.join(per_key, on=F.col(key).eqNullSafe(F.col("_key")), how="inner").drop("_key")
+    match = F.col(key).eqNullSafe(F.col("_key"))
+    if chunk_rows is not None:
+        groups = groups.withColumn("_chunk", _chunks(F.col("_copies"), chunk_rows))
+        per_key = per_key.withColumn("_key_chunk", _chunks(F.col("_largest"), chunk_rows))
+        match = match & (F.col("_chunk") == F.col("_key_chunk"))
+    joined = groups.join(per_key, on=match, how="inner").drop("_key", "_key_chunk", "_largest")
     best = F.col(key).isNotNull() & (order_struct == F.col("_top"))
     return joined.withColumn("_best", best).drop("_top")
 
 
-def _expand(annotated: DataFrame) -> DataFrame:
-    """One output row per raw row: copy 1 of the survivor is not surplus."""
-    return annotated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+def _expand(annotated: DataFrame, chunk_rows: int) -> DataFrame:
+    """One output row per raw row (``_copy`` numbers them from 1), chunk by chunk."""
+    start = F.col("_chunk") * F.lit(chunk_rows) + 1
+    end = F.least(F.col("_chunk") * F.lit(chunk_rows) + F.lit(chunk_rows), F.col("_copies"))
+    return annotated.withColumn("_copy", F.explode(F.sequence(start.cast("long"), end.cast("long"))))
 
 
-def flag_duplicates(bronze: DataFrame, key: str = KEY) -> DataFrame:
+def flag_duplicates(bronze: DataFrame, key: str = KEY, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every raw row plus ``copy_count`` and ``is_surplus``; one non-surplus row per key."""
     cols = bronze.columns
-    rows = _expand(annotate_copies(bronze, key))
+    rows = _expand(annotate_copies(bronze, key, chunk_rows), chunk_rows)
     surplus = F.when(F.col(key).isNull(), F.lit(False)).otherwise(
         ~(F.col("_best") & (F.col("_copy") == 1)))
     return rows.select(*cols, F.col("copy_count").cast("long").alias("copy_count"),
                        surplus.alias("is_surplus"))
 
 
-def classify_rows(bronze: DataFrame, as_of: date | str, key: str = KEY) -> DataFrame:
+def classify_rows(bronze: DataFrame, as_of: date | str, key: str = KEY,
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every raw row with ``outcome``: the first reject reason that applies, else 'kept'."""
     cols = bronze.columns
-    rows = _expand(annotate_copies(bronze, key))
+    rows = _expand(annotate_copies(bronze, key, chunk_rows), chunk_rows)
     age = age_years(F.col("dob"), as_of)
     outcome = (F.when(F.col(key).isNull(), "null_key")
                .when(~(F.col("_best") & (F.col("_copy") == 1)), "duplicate")
@@ -176,9 +201,10 @@ def classify_rows(bronze: DataFrame, as_of: date | str, key: str = KEY) -> DataF
     return rows.select(*cols, outcome.alias("outcome"))
 
 
-def rejected_rows(bronze: DataFrame, as_of: date | str, key: str = KEY) -> DataFrame:
+def rejected_rows(bronze: DataFrame, as_of: date | str, key: str = KEY,
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Raw rows the silver layer does not keep, with ``reject_reason``."""
-    classified = classify_rows(bronze, as_of, key)
+    classified = classify_rows(bronze, as_of, key, chunk_rows)
     return (classified.filter(F.col("outcome") != "kept")
             .withColumnRenamed("outcome", "reject_reason"))
 

@@ -94,3 +94,19 @@ def test_flag_duplicates_marks_one_survivor_among_exact_copies(spark):
     assert [r for r in keyed if not r.is_surplus][0].ingestion_timestamp.date() == T2.date()
     nulls = [r for r in out if r.trans_num is None]
     assert [(r.copy_count, r.is_surplus) for r in nulls] == [(2, False), (2, False)]
+
+
+def test_hot_copy_groups_split_into_chunks(spark):
+    rows = [txn(key="hot")] * 7 + [txn(key="hot", ingested=T2)] * 3 + [txn(key=None)] * 5 + [txn(key="c")]
+    raw = bronze_df(spark, rows)
+    for chunk in (1, 2, 3, 100):
+        out = cleanse.flag_duplicates(raw, chunk_rows=chunk).collect()
+        hot = [r for r in out if r.trans_num == "hot"]
+        assert len(out) == len(rows) and len(hot) == 10
+        assert all(r.copy_count == 10 for r in hot)
+        kept = [r for r in hot if not r.is_surplus]
+        assert len(kept) == 1 and kept[0].ingestion_timestamp.date() == T2.date()
+        assert [(r.copy_count, r.is_surplus) for r in out if r.trans_num is None] == [(5, False)] * 5
+        reasons = sorted((r.trans_num or "", r.reject_reason)
+                         for r in cleanse.rejected_rows(raw, AS_OF, chunk_rows=chunk).collect())
+        assert reasons == [("", "null_key")] * 5 + [("hot", "duplicate")] * 9

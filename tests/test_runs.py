@@ -38,3 +38,15 @@ def test_reconcile_layers_stores_seven_verdicts(spark, data_root):
         sorted(r.validation_type for r in rows) == sorted(VALIDATIONS)
     assert {(r.pipeline_name, r.batch_id, r.executed_by) for r in rows} == {("txn_recon", "ALL", "svc_recon_01")}
     assert out.filter(F.col("status").isin("PASS", "FAIL")).count() == 7
+
+
+def test_dashboard_tiles_equal_the_single_queries(spark, data_root):
+    from cardflow.testing import normalized
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    jobs.dashboard_refresh_job(spark, data_dir).collect()
+    store = jobs.layers(spark, data_dir).lake.store
+    for name in ("kpi_value", "kpi_fraud_rate", "top_merchants", "fraud_by_amount_band", "validation_pass_rate"):
+        stored = sorted(normalized(store.read("dashboard", name).collect()), key=repr)
+        single = sorted(normalized(getattr(jobs, name)(spark, data_dir).collect()), key=repr)
+        assert stored == single, name

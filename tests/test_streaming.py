@@ -60,3 +60,15 @@ def test_upsert_and_monthly_streams_resume_from_checkpoints(spark, data_root, sc
     key = lambda df: sorted(normalized(df.collect()), key=repr)
     assert key(silver) == key(full)
     assert key(monthly) == key(summaries.monthly_summary(full))
+
+
+def test_ingest_of_landed_csv_files(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    txns, manifest = inputs.read_card_txns(spark, data_dir), inputs.read_landing_files(spark, data_dir)
+    (txns.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/landing"))
+    out = run_bronze_ingest(spark, f"{scratch}/landing", manifest, f"{scratch}/bronze", f"{scratch}/ckpt",
+                            fmt="csv", max_files_per_trigger=2)
+    expected = landing.bronze_ingest(txns, manifest)
+    key = lambda df: sorted(normalized(df.fillna("").collect()), key=repr)
+    assert key(out) == key(expected)

@@ -25,6 +25,7 @@ from cardflow.plans.batches import batch_ids, merge_batches
 from cardflow.plans.dashboard import dashboard_refresh
 from cardflow.plans.lakehouse import Lakehouse
 from cardflow.plans.merge import MonthlyGold, SilverMerge
+from cardflow.schemas import RESULTS
 from cardflow.session import run_dir, shared_dir
 from cardflow.sources import inputs
 from cardflow.sources import landing
@@ -423,6 +424,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _fresh_lake(spark, "daily_batch_run")
     txns, manifest = _txns(spark, data_dir), _manifest(spark, data_dir)
     all_batches = batch_ids(landing.bronze_ingest(txns, manifest))
+    if not all_batches:
+        return spark.createDataFrame([], RESULTS)
     latest, earlier = all_batches[-1], all_batches[:-1]
     if earlier:
         bronze = lake.ingest_bronze(txns, manifest, batches=earlier)

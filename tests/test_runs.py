@@ -50,3 +50,23 @@ def test_dashboard_tiles_equal_the_single_queries(spark, data_root):
         stored = sorted(normalized(store.read("dashboard", name).collect()), key=repr)
         single = sorted(normalized(getattr(jobs, name)(spark, data_dir).collect()), key=repr)
         assert stored == single, name
+
+
+def test_jobs_over_empty_inputs(spark, scratch):
+    from cardflow.schemas import INPUTS
+
+    data_dir = f"{scratch}/empty"
+    for name, schema in INPUTS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{data_dir}/{name}.parquet")
+    assert jobs.silver_build(spark, data_dir).count() == 0
+    assert jobs.monthly_summary(spark, data_dir).count() == 0
+    assert jobs.silver_merge_batch(spark, data_dir).count() == 0
+    assert jobs.gold_incremental_refresh(spark, data_dir).count() == 0
+    assert jobs.daily_batch_run(spark, data_dir).count() == 0
+    assert jobs.kpi_value(spark, data_dir).first()[0] is None
+    assert jobs.kpi_transactions(spark, data_dir).first()[0] == "0"
+    assert {r.status for r in jobs.reconcile_layers(spark, data_dir).collect()} == {"PASS"}
+    assert jobs.row_accounting(spark, data_dir).count() == 5
+    assert jobs.manifest_reconcile(spark, data_dir).count() == 0
+    assert jobs.file_profile(spark, data_dir).count() == 0
+    assert jobs.headline_metrics(spark, data_dir).count() == 1

@@ -347,6 +347,12 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.filter(F.col("batch_id") == RECON_BATCH)
 
 
+def reconcile_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven verdicts for every load batch, to show which batch fails which check."""
+    lay = layers(spark, data_dir)
+    return rc.reconcile_by_batch(lay.bronze, lay.silver)
+
+
 def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored layer table with its row count."""
     lay = layers(spark, data_dir)

@@ -268,3 +268,72 @@ def reconcile(src: DataFrame, dst: DataFrame, key: str = KEY,
                     F.col("src_fingerprint"), F.col("dst_fingerprint"))),
     )
     return row.select(F.inline(checks))
+
+
+def _batch_metrics(df: DataFrame, compare_columns: Sequence[str], standardize: bool,
+                   key: str = KEY) -> DataFrame:
+    """Per load batch (null batch one group): rows, cents, rule violations, fingerprint parts."""
+    from cardflow.functions.encode import hash_prefix_parts
+
+    from cardflow.operators.cleanse import standardize_case
+
+    body = df.select(*compare_columns, "batch_id")
+    body = standardize_case(body) if standardize else body
+    h = row_hash_column(body, list(compare_columns))
+    parts = hash_prefix_parts(h)
+    return body.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(cents("amt")).alias("cents"),
+        F.count_if(F.col("amt") <= 0).alias("nonpositive"),
+        *[F.sum(p).alias(f"fp{i}") for i, p in enumerate(parts)])
+
+
+def reconcile_by_batch(src: DataFrame, dst: DataFrame, key: str = KEY,
+                       compare_columns: Sequence[str] = tuple(TXN_COLUMNS)) -> DataFrame:
+    """The seven verdicts for every load batch, from one grouped pass over each layer.
+
+    Batch b compares the raw rows loaded in b with the cleaned rows whose
+    surviving copy came from b; a null batch is a batch of its own. Each
+    layer is aggregated once by batch (partial aggregation, one row per
+    batch), so the cost does not grow with the number of batches; the
+    per-batch summaries are small and are joined on the batch.
+    """
+    src_cols = list(compare_columns) + ["batch_id"]
+    s = _batch_metrics(src.select(*src_cols), compare_columns, True, key)
+    d = _batch_metrics(dst.select(*src_cols), compare_columns, False, key)
+    dups = (dst.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("duplicate_keys")))
+
+    def tagged(df, tag):
+        return df.select(F.col("batch_id").alias(f"{tag}_batch"),
+                         *[F.col(c).alias(f"{tag}_{c}") for c in df.columns if c != "batch_id"])
+
+    joined = tagged(s, "src").join(tagged(d, "dst"), F.col("src_batch").eqNullSafe(F.col("dst_batch")), "full_outer")
+    joined = joined.withColumn("batch_id", F.coalesce(F.col("src_batch"), F.col("dst_batch")))
+    joined = joined.join(tagged(dups, "dup"), F.col("batch_id").eqNullSafe(F.col("dup_batch")), "left")
+    zero = F.lit(0).cast("long")
+    src_rows = F.coalesce(F.col("src_rows"), zero)
+    dst_rows = F.coalesce(F.col("dst_rows"), zero)
+
+    def fingerprint(tag):
+        parts = [F.coalesce(F.col(f"{tag}_fp{i}"), zero).cast("decimal(38,0)") for i in range(3)]
+        return (parts[0] * F.lit(1 << 40).cast("decimal(38,0)") + parts[1] * F.lit(1 << 20).cast("decimal(38,0)")
+                + parts[2]).cast("decimal(38,0)")
+
+    missing = missing_columns(src.columns, dst.columns)
+    rows_ok = src_rows == dst_rows
+    def verdict(name: str, ok: Column) -> Column:
+        return F.struct(F.lit(name).alias("validation_type"), _status(ok).alias("status"))
+
+    checks = F.array(
+        verdict(VALIDATIONS[0], rows_ok),
+        verdict(VALIDATIONS[1], F.lit(not missing)),
+        verdict(VALIDATIONS[2], F.col("src_cents").eqNullSafe(F.col("dst_cents"))),
+        verdict(VALIDATIONS[3], rows_ok),
+        verdict(VALIDATIONS[4], F.coalesce(F.col("dup_duplicate_keys"), zero) == 0),
+        verdict(VALIDATIONS[5], F.coalesce(F.col("dst_nonpositive"), zero) == 0),
+        verdict(VALIDATIONS[6], rows_ok & (fingerprint("src") == fingerprint("dst"))),
+    )
+    out = joined.select("batch_id", src_rows.alias("src_rows"), dst_rows.alias("dst_rows"),
+                        F.inline(checks))
+    return out.select("batch_id", "validation_type", "status", "src_rows", "dst_rows")

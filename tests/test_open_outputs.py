@@ -61,3 +61,19 @@ def test_stored_verdicts_agree_with_single_checks(spark, data_dir):
     }
     for name, job in single.items():
         assert stored[name] == job(spark, data_dir).first().status, name
+
+
+def test_per_batch_verdicts_equal_reconciling_each_batch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cardflow.operators import reconcile as rc
+
+    data_dir = os.path.join(data_root, "odd")
+    lay = jobs.layers(spark, data_dir)
+    grouped = {(r.batch_id, r.validation_type): r.status for r in jobs.reconcile_by_batch(spark, data_dir).collect()}
+    batches = {b for b, _ in grouped}
+    assert len(grouped) == 7 * len(batches)
+    for b in sorted(batches, key=lambda x: (x is not None, x))[:4]:
+        pick = F.col("batch_id").isNull() if b is None else F.col("batch_id") == b
+        single = rc.reconcile(lay.bronze.filter(pick), lay.silver.filter(pick)).collect()
+        assert {v.validation_type: v.status for v in single} == {t: grouped[(b, t)] for t in VALIDATIONS}, b

@@ -23,7 +23,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions.money import int_div
+from cardflow.functions.money import cents, cents_to_double, int_div
 from cardflow.functions.text import TITLE_COLUMNS, UPPER_COLUMNS, title_case, upper_case
 from cardflow.functions.timeparse import normalized_time_text, parse_utc_timestamp
 from cardflow.schemas import SILVER_COLUMNS
@@ -215,8 +215,6 @@ def row_accounting(bronze: DataFrame, as_of: date | str, key: str = KEY) -> Data
     Counts are taken on the collapsed copy groups (``_copies`` weights), so
     no expansion happens before aggregating.
     """
-    from cardflow.functions.money import cents, cents_to_double
-
     annotated = annotate_copies(bronze, key)
     age = age_years(F.col("dob"), as_of)
     # The survivor group contributes one kept-or-rejected row and _copies - 1 duplicates.

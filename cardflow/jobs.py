@@ -267,6 +267,7 @@ monthly_fraud_split = _over_silver(reports.monthly_fraud_split, "monthly_fraud_s
 monthly_fraud_amount = _over_silver(reports.monthly_fraud_amount, "monthly_fraud_amount")
 fraud_by_amount_band = _over_silver(reports.fraud_by_amount_band, "fraud_by_amount_band")
 dq_status_counts = _over_silver(reports.dq_status_counts, "dq_status_counts")
+merchant_monthly_fraud = _over_silver(reports.merchant_monthly_fraud, "merchant_monthly_fraud")
 dq_status_share = _over_silver(reports.dq_status_share, "dq_status_share")
 category_fraud_rate = _over_silver(reports.category_fraud_rate, "category_fraud_rate")
 category_fraud_loss = _over_silver(reports.category_fraud_loss, "category_fraud_loss")

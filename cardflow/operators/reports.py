@@ -117,6 +117,23 @@ def fraud_by_amount_band(silver: DataFrame) -> DataFrame:
         percent_2dp(F.col("fraud_count"), F.col("total_transactions")).alias("fraud_rate_pct"))
 
 
+def merchant_monthly_fraud(silver: DataFrame) -> DataFrame:
+    """Per merchant and month: rows, fraud count, fraud amount and fraud rate.
+
+    Shows when a merchant's fraud rate rose. One aggregation, combined on the
+    map side, so a merchant holding a large share of rows costs no skew.
+    """
+    agg = silver.groupBy("merchant", "transaction_year", "transaction_month").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if(_is_fraud()).alias("fraud_count"),
+        F.sum(F.when(_is_fraud(), cents("amt")).otherwise(F.lit(0))).alias("_loss"))
+    return (agg.orderBy(F.col("merchant").asc_nulls_last(), F.col("transaction_year").asc_nulls_first(),
+                        F.col("transaction_month").asc_nulls_first())
+            .select("merchant", _month_year().alias("month_year"), "total_transactions", "fraud_count",
+                    cents_to_double(F.coalesce(F.col("_loss"), F.lit(0).cast("long"))).alias("fraud_amount"),
+                    percent_2dp(F.col("fraud_count"), F.col("total_transactions")).alias("fraud_rate_pct")))
+
+
 def dq_status_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy("dq_status").agg(F.count(F.lit(1)).alias("total_records"))
 

@@ -14,6 +14,7 @@ ORDERED = {
     "category_totals", "monthly_fraud_split", "monthly_fraud_amount", "fraud_by_amount_band",
     "transaction_trend", "top_fraud_segments", "top_merchants", "category_fraud_rate",
     "category_fraud_loss", "high_risk_merchants", "validation_history", "snapshot_history",
+    "merchant_monthly_fraud",
     "row_accounting", "layer_row_counts", "critical_null_counts",
 }
 BATCH = sorted(set(reference_files()) - STREAMING - SLOW)

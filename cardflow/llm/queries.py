@@ -2,16 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from cardflow.llm import set_join
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardflow.llm import bpe, language_id, mixture, near_vectors, quality, set_join, url_rules, vector_search
 from cardflow.session import join_path
 
+TOKENIZER = "byte_bpe_50k.json"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def fold(folds: int, k: int) -> Column:
+    """Whether a document belongs to fold ``k``; one without an id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == k, F.lit(False))
+
+
+def other_folds(folds: int, k: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds != k, F.lit(False))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return set_join.similar_sets(table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and fingerprints of the ids and of the decoded text of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = bpe.encode(docs, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return bpe.decode(ids, tokenizer_file()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    trees = language_id.train(language_id.sample_texts(docs, other_folds(5, 0)))
+    return language_id.identify(docs.select("doc_id", fold(5, 0).alias("held_out"), "text"), trees)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    known = quality.labelled_texts(docs, table(spark, data_dir, "labels"), other_folds(3, 1))
+    model = quality.train(known["text"].tolist(), known["quality"].tolist())
+    scored = quality.score(docs.select("doc_id", fold(3, 1).alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label whose cosine is at least 0.98, grouped, with one kept of each group."""
+    return near_vectors.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, on a grid of 1/256."""
+    grid = table(spark, data_dir, "embeddings").where(near_vectors.finite("embedding")).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return vector_search.top_k(grid.where("vec_id % 50 = 0"), grid)
+
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    return url_rules.judge(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources to their target weights takes of each document."""
+    return mixture.mixed_sizes(table(spark, data_dir, "documents"))

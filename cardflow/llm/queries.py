@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import bpe, language_id, mixture, near_vectors, quality, set_join, url_rules, vector_search
+from cardflow.llm import bpe, language_id, mixture, near_vectors, page_text, quality, set_join, url_rules, vector_search
 from cardflow.session import join_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -90,3 +90,9 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources to their target weights takes of each document."""
     return mixture.mixed_sizes(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page with its length in characters."""
+    pages = page_text.extract(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import bpe, language_id, mixture, near_vectors, page_text, quality, set_join, url_rules, vector_search
+from cardflow.llm import bpe, language_id, mixture, near_vectors, page_text, quality, set_join, text_likelihood, url_rules, vector_search
 from cardflow.session import join_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page with its length in characters."""
     pages = page_text.extract(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under models of the corpus; a fifth is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    return text_likelihood.score_texts(docs.select("doc_id", fold(5, 1).alias("held_out"), "text"), other_folds(5, 1))

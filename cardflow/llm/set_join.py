@@ -100,6 +100,17 @@ def shingle_sets(texts: list[str], width: int = SHINGLE_WORDS) -> list[np.ndarra
     return sets
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of hashes, enough to tell the shingles of any two sets apart, in six bytes each."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    hashes = np.zeros((len(data) // 6, 8), np.uint8)
+    hashes[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return hashes.view(np.uint64).ravel()
+
+
 def _digest(found: np.ndarray) -> bytes:
     return blake2b(found.tobytes(), digest_size=16).digest()
 
@@ -127,7 +138,7 @@ def _dealt(frames: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame
         held = list(sets.values())
         for k in np.flatnonzero(counts.any(axis=0)):
             hashes = np.concatenate([s[a:b] for s, a, b in zip(held, cuts[:, k], cuts[:, k + 1], strict=True)])
-            rows.append((part + number, int(k), counts[:, k].tobytes(), hashes.tobytes(), b""))
+            rows.append((part + number, int(k), counts[:, k].tobytes(), _packed(hashes), b""))
         yield pd.DataFrame(rows, columns=["chunk", "range", "counts", "hashes", "uses"])
 
 
@@ -135,9 +146,9 @@ def _shared(frame: pd.DataFrame) -> pd.DataFrame:
     """Keep the hashes of a range that several sets hold, with how many do."""
     if frame["range"].iat[0] < 0:
         return frame
-    hashes = [np.frombuffer(x, np.uint64) for x in frame["hashes"]]
+    hashes = [_unpacked(x) for x in frame["hashes"]]
     _, place, uses = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    uses = uses[place].astype(np.uint32)
+    uses = np.minimum(uses, 65_535)[place].astype(np.uint16)
     rows, first = [], 0
     for chunk, number, counts, own in zip(frame["chunk"], frame["range"], frame["counts"], hashes, strict=True):
         used = uses[first : first + len(own)]
@@ -145,7 +156,7 @@ def _shared(frame: pd.DataFrame) -> pd.DataFrame:
         counts = np.frombuffer(counts, np.uint32)
         owner = np.repeat(np.arange(len(counts)), counts)[used > 1]
         rows.append((chunk, number, np.bincount(owner, minlength=len(counts)).astype(np.uint32).tobytes(),
-                     own[used > 1].tobytes(), used[used > 1].tobytes()))
+                     _packed(own[used > 1]), used[used > 1].tobytes()))
     return pd.DataFrame(rows, columns=frame.columns)
 
 
@@ -164,14 +175,14 @@ def _survivors(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     rows = []
     if counts:
         owner = np.concatenate([np.repeat(np.arange(len(sizes)), c) for c in counts])
-        hashes = np.frombuffer(b"".join(rest["hashes"]), np.uint64)
-        uses = np.frombuffer(b"".join(rest["uses"]), np.uint32)
+        hashes = _unpacked(b"".join(rest["hashes"]))
+        uses = np.frombuffer(b"".join(rest["uses"]), np.uint16)
         found = np.bincount(owner, minlength=len(sizes))
         held = (found >= _needed(sizes, percent))[owner]
         owner, hashes, uses = owner[held], hashes[held], uses[held]
         order = np.lexsort((hashes, uses, owner))
         hashes, ends = hashes[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))
-        rows = [(digests[16 * k : 16 * k + 16], int(sizes[k]), hashes[ends[k] : ends[k + 1]].tobytes())
+        rows = [(digests[16 * k : 16 * k + 16], int(sizes[k]), _packed(hashes[ends[k] : ends[k + 1]]))
                 for k in np.flatnonzero(np.diff(ends))]
     return pd.DataFrame(rows, columns=["digest", "size", "shared"])
 
@@ -179,7 +190,7 @@ def _survivors(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _prefixes(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """The shared shingles among the rarest of each set, one of which any linked set shares."""
     for frame in frames:
-        shared = [np.frombuffer(x, np.int64) for x in frame["shared"]]
+        shared = [_unpacked(x).view(np.int64) for x in frame["shared"]]
         size = frame["size"].to_numpy()
         length = size - _needed(size, percent) + 1 - (size - np.array([len(x) for x in shared], np.int64))
         taken = [x[: max(0, n)] for x, n in zip(shared, length, strict=True)]
@@ -238,7 +249,7 @@ def linked_sets(sizes: np.ndarray, sets: list[np.ndarray], percent: int = MIN_PE
 
 
 def _linked(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
-    root = linked_sets(frame["size"].to_numpy(), [np.frombuffer(x, np.uint64) for x in frame["shared"]], percent)
+    root = linked_sets(frame["size"].to_numpy(), [_unpacked(x) for x in frame["shared"]], percent)
     digest = frame["digest"].to_numpy(object)
     return pd.DataFrame({"a": digest, "b": digest[root]})[root != np.arange(len(root))]
 
@@ -268,10 +279,10 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lists = sets.mapInPandas(lambda frames: _prefixes(frames, percent), "shingle long, digest binary")
     heads = lists.groupBy("shingle").agg(F.min("digest").alias("head"))
     groups = components(lists.join(heads, "shingle").select("digest", "head"))
-    grouped = sets.join(groups.withColumnRenamed("node", "digest"), "digest")
-    blocks = grouped.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.length("shared")) / 8 / BLOCK_SHINGLES)).alias("blocks"))
-    links = (paired_blocks(grouped.join(blocks, "component"), "blocks", "digest")
+    groups = groups.withColumnRenamed("node", "digest")
+    blocks = (sets.select("digest", F.length("shared").alias("bytes")).join(groups, "digest").groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("bytes") / 6 / BLOCK_SHINGLES)).alias("blocks")))
+    links = (paired_blocks(sets.join(groups.join(blocks, "component"), "digest"), "blocks", "digest")
              .groupBy("component", "left", "right")
              .applyInPandas(lambda frame: _linked(frame, percent), "a binary, b binary"))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,10 @@ from tokenizers import Tokenizer
 
 from cardflow.llm.batches import text_chunks
 
-#: A word counts as frequent if it makes up one in so many characters, so the table has no more words than this.
+#: A word counts as frequent if it makes up one in so many characters of the corpus, so the table has no more words than this.
 TABLE_WORDS = 1_000_000
 #: Rare words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 250_000
 
 #: Texts of these characters alone are cut by the pattern below; the tokenizer itself cuts all others.
 _OTHER = re.compile("[^\\x00-\\x1b\\x20-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-ɀ‐-‧‰-⁞₠-₿]")
@@ -52,11 +53,12 @@ class Words:
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
         if self.table is not None:
             self._add(self.table["word"].tolist(), self.table["ids"].tolist())
+        self.listed = len(self.number)
 
     def _add(self, words: list[str], ids: list) -> None:
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, *(np.asarray(x, np.int32) for x in ids)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
 
     def cut(self, text: str) -> list[str]:
         """The words of a text in order; a special token is a word of its own."""
@@ -71,10 +73,10 @@ class Words:
         return words
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > TABLE_WORDS + REMEMBERED_WORDS:
+        if len(self.number) > self.listed + REMEMBERED_WORDS:
             self._start()
         cut = [self.cut(text) for text in texts]
         new = list({word for words in cut for word in words}.difference(self.number))
@@ -94,7 +96,7 @@ def _frequent_words(texts: DataFrame, tokenizer: str) -> pd.DataFrame:
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Words(tokenizer)
-        for chunk in text_chunks(frames, max_chars=16_000_000):
+        for chunk in text_chunks(frames, max_chars=8_000_000):
             found: Counter[str] = Counter()
             for text in chunk["text"]:
                 found.update(words.cut(text))
@@ -107,7 +109,7 @@ def _frequent_words(texts: DataFrame, tokenizer: str) -> pd.DataFrame:
             yield pd.DataFrame({"word": frame["word"], "ids": words.encode_words(frame["word"].tolist())})
 
     return (texts.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .where(F.col("n") * TABLE_WORDS >= chars).select("word")
+            .where(F.col("n") * F.length("word") * TABLE_WORDS >= chars).select("word")
             .mapInPandas(encoded, "word string, ids array<int>").toPandas())
 
 
@@ -127,7 +129,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Words(tokenizer, table.value)
-        for chunk in text_chunks(frames, text_col):
+        for chunk in text_chunks(frames, text_col, 1_500_000):
             yield chunk[rest].assign(**{ids_col: words.encode(chunk[text_col].tolist())})
 
     schema = docs.select(*rest, F.array().cast("array<int>").alias(ids_col)).schema

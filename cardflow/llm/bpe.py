@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from cardflow.llm.batches import text_chunks
 
 #: A word counts as frequent if it makes up one in so many characters of the corpus, so the table has no more words than this.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 3_000_000
 #: Rare words that a task remembers before it starts afresh.
 REMEMBERED_WORDS = 250_000
 
@@ -113,26 +113,33 @@ def _frequent_words(texts: DataFrame, tokenizer: str) -> pd.DataFrame:
             .mapInPandas(encoded, "word string, ids array<int>").toPandas())
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids",
+           decoded_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text in place of the text.
 
     The ids equal those of the tokenizers library for the given byte-level
     BPE file, without added special tokens; a special token's string within a
     text becomes its id. Null and empty texts give no ids. All other columns
-    stay as they are.
+    stay as they are. ``decoded_col`` names a column for the text that the ids
+    decode to, for checking the encoding in the same pass.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file).to_str()
     spark = docs.sparkSession
+    added = [ids_col, *([decoded_col] if decoded_col else [])]
     table = spark.sparkContext.broadcast(
         _frequent_words(docs.select(F.col(text_col).alias("text")), tokenizer))
+    known = spark.sparkContext.broadcast(_pieces(Tokenizer.from_str(tokenizer)))
     rest = [c for c in docs.columns if c != text_col]
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Words(tokenizer, table.value)
         for chunk in text_chunks(frames, text_col, 1_500_000):
-            yield chunk[rest].assign(**{ids_col: words.encode(chunk[text_col].tolist())})
+            ids = words.encode(chunk[text_col].tolist())
+            found = [ids, *([_joined(ids, known.value)] if decoded_col else [])]
+            yield chunk[rest].assign(**dict(zip(added, found, strict=True)))
 
-    schema = docs.select(*rest, F.array().cast("array<int>").alias(ids_col)).schema
+    kinds = [F.array().cast("array<int>").alias(ids_col), F.lit("").alias(added[-1])]
+    schema = docs.select(*rest, *kinds[: len(added)]).schema
     return docs.select(*rest, text_col).mapInPandas(encoded, schema)
 
 
@@ -150,6 +157,11 @@ def _pieces(tokenizer: Tokenizer) -> np.ndarray:
     return pieces
 
 
+def _joined(ids: list[np.ndarray | None], pieces: np.ndarray) -> list[str]:
+    """The text of each sequence of ids."""
+    return [b"".join(pieces[x]).decode("utf-8", "replace") if x is not None else "" for x in ids]
+
+
 def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``docs`` with the text of each sequence of ids in place of the ids.
 
@@ -162,8 +174,7 @@ def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col:
 
     def decoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [b"" if ids is None else b"".join(pieces.value[ids]) for ids in frame[ids_col]]
-            yield frame[rest].assign(**{text_col: [text.decode("utf-8", "replace") for text in texts]})
+            yield frame[rest].assign(**{text_col: _joined(frame[ids_col].tolist(), pieces.value)})
 
     schema = docs.select(*rest, F.lit("").alias(text_col)).schema
     return docs.select(*rest, ids_col).mapInPandas(decoded, schema)

@@ -38,11 +38,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and fingerprints of the ids and of the decoded text of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    ids = bpe.encode(docs, tokenizer_file()).select(
+    return bpe.encode(docs, tokenizer_file(), decoded_col="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
-    return bpe.decode(ids, tokenizer_file()).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with their number and the length of the text they decode to."""
-    ids = bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer_file())
-    decoded = bpe.decode(ids.withColumn("coded", F.col("ids")), tokenizer_file(), "coded")
-    return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                          F.length("text").cast("long").alias("n_chars"))
+    """Token ids of each document, with their number."""
+    ids = bpe.encode(docs.select("doc_id", "lang", "source", "n_chars", "text"), tokenizer_file())
+    return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

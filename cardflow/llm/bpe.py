@@ -27,38 +27,44 @@ from tokenizers import Tokenizer
 from cardflow.llm.batches import text_chunks
 
 #: A word counts as frequent if it makes up one in so many characters of the corpus, so the table has no more words than this.
-TABLE_WORDS = 3_000_000
+TABLE_WORDS = 2_000_000
 #: Rare words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 
 #: Texts of these characters alone are cut by the pattern below; the tokenizer itself cuts all others.
 _OTHER = re.compile("[^\\x00-\\x1b\\x20-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-ɀ‐-‧‰-⁞₠-₿]")
 _WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids in a row, and where each ends, from 0."""
+    return np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)]), np.fromiter(chain.from_iterable(lists), np.int32)
+
+
 class Words:
     """Cuts texts into the words of a byte-level tokenizer and gives their ids."""
 
-    def __init__(self, tokenizer: str, table: pd.DataFrame | None = None):
+    def __init__(self, tokenizer: str, table: tuple[list[str], np.ndarray, np.ndarray] | None = None):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(sorted(special, key=len, reverse=True))})") if special else None
-        self.table = table
-        self._start()
-
-    def _start(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
-        if self.table is not None:
-            self._add(self.table["word"].tolist(), self.table["ids"].tolist())
-        self.listed = len(self.number)
-
-    def _add(self, words: list[str], ids: list) -> None:
+        words, self.ends, self.ids = table or ([], np.zeros(1, np.int64), np.empty(0, np.int32))
+        self.number = dict(zip(words, range(len(words)), strict=True))
+        self.listed, self.recent = len(words), []
+
+    def _remember(self, words: list[str]) -> None:
+        """Encode words that the table lacks; those remembered before go if they are too many."""
+        if len(self.recent) + len(words) > REMEMBERED_WORDS:
+            for word in self.recent:
+                del self.number[word]
+            self.ends = self.ends[: self.listed + 1]
+            self.ids, self.recent = self.ids[: self.ends[-1]], []
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+        self.recent += words
+        ends, ids = _flat(self.encode_words(words))
+        self.ends, self.ids = np.concatenate([self.ends, self.ends[-1] + ends[1:]]), np.concatenate([self.ids, ids])
 
     def cut(self, text: str) -> list[str]:
         """The words of a text in order; a special token is a word of its own."""
@@ -76,12 +82,13 @@ class Words:
         return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > self.listed + REMEMBERED_WORDS:
-            self._start()
         cut = [self.cut(text) for text in texts]
-        new = list({word for words in cut for word in words}.difference(self.number))
+        present = {word for words in cut for word in words}
+        new = present.difference(self.number)
+        if len(self.recent) + len(new) > REMEMBERED_WORDS:
+            new |= present.intersection(self.recent)
         if new:
-            self._add(new, self.encode_words(new))
+            self._remember(list(new))
         place = np.array([n for words in cut for n in map(self.number.__getitem__, words)], np.int64)
         first = self.ends[place]
         length = self.ends[place + 1] - first
@@ -90,8 +97,8 @@ class Words:
         return np.split(ids, before[np.cumsum([len(words) for words in cut])[:-1]])
 
 
-def _frequent_words(texts: DataFrame, tokenizer: str) -> pd.DataFrame:
-    """Every frequent word of the corpus with its ids, each encoded once."""
+def _frequent_words(texts: DataFrame, tokenizer: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Every frequent word of the corpus, each encoded once: the words, where the ids of each end, and all ids."""
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,9 +115,10 @@ def _frequent_words(texts: DataFrame, tokenizer: str) -> pd.DataFrame:
         for frame in frames:
             yield pd.DataFrame({"word": frame["word"], "ids": words.encode_words(frame["word"].tolist())})
 
-    return (texts.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    table = (texts.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
             .where(F.col("n") * F.length("word") * TABLE_WORDS >= chars).select("word")
             .mapInPandas(encoded, "word string, ids array<int>").toPandas())
+    return (table["word"].tolist(), *_flat(table["ids"].tolist()))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids",

@@ -21,8 +21,10 @@ HIDDEN = 48
 #: Units that a window scores, and units before these that it reads for context.
 SCORED, CONTEXT = 48, 12
 #: Windows worked out together.
-BATCH = 64
+BATCH = 8
 PIECE_CODES = 1 << 24
+#: Weights stay within this size, so that sums stay far from where ``exp`` overflows.
+MAX_WEIGHT = 4.0
 _SLOPE = 0.25
 #: Units that the model tells apart where it reads them; the rarest count as one.
 READ_UNITS = 1_024
@@ -102,10 +104,9 @@ class AttentionModel:
         s["q"], s["k"], s["v"] = y @ (w["q"] * np.float32(WIDTH**-0.5)), x @ w["k"], x @ w["v"]
         a = s["q"] @ s["k"].transpose(0, 2, 1)
         a += self.mask[CONTEXT:]
-        np.exp(np.minimum(a, 60, out=a), out=a)
-        a /= a.sum(axis=2, keepdims=True)
-        s["a"] = a
-        s["m"] = a @ s["v"]
+        np.exp(a, out=a)
+        s["a"], s["whole"] = a, a @ np.ones((a.shape[2], 1), np.float32)
+        s["m"] = a @ s["v"] / s["whole"]
         s["z"] = np.concatenate([y, s["m"] @ w["o"]], axis=2)
         s["h"] = np.maximum(s["z"] @ w["in"] + w["hidden"], 0)
         s["t"] = y + s["h"] @ w["up"]
@@ -113,13 +114,13 @@ class AttentionModel:
 
     def log10(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Log probability of each target's class; 0 where there is none."""
-        found = np.zeros(targets.shape, np.float32)
+        found, ones = np.zeros(targets.shape, np.float32), np.ones((CLASSES, 1), np.float32)
         for k in range(0, len(inputs), BATCH):
             logits, _ = self.forward(inputs[k : k + BATCH])
             wanted = targets[k : k + BATCH]
             own = np.take_along_axis(logits, np.maximum(wanted, 0)[:, :, None], axis=2)[:, :, 0]
-            np.exp(np.minimum(logits, 80, out=logits), out=logits)
-            found[k : k + BATCH] = np.where(wanted < 0, 0, own - np.log(logits.sum(axis=2)))
+            np.exp(logits, out=logits)
+            found[k : k + BATCH] = np.where(wanted < 0, 0, own - np.log((logits @ ones)[:, :, 0]))
         return found / np.float32(np.log(10))
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -148,9 +149,9 @@ class AttentionModel:
         dy, do = dt + dz[:, :, :WIDTH], dz[:, :, WIDTH:]
         g["o"] = flat(s["m"]).T @ flat(do)
         dm = do @ w["o"].T
-        da = dm @ s["v"].transpose(0, 2, 1)
-        dv = s["a"].transpose(0, 2, 1) @ dm
-        da = s["a"] * (da - (da * s["a"]).sum(axis=2, keepdims=True))
+        da, a = dm @ s["v"].transpose(0, 2, 1), s["a"] / s["whole"]
+        dv = a.transpose(0, 2, 1) @ dm
+        da = a * (da - (da * a).sum(axis=2, keepdims=True))
         dq, dk = da @ s["k"], da.transpose(0, 2, 1) @ s["q"]
         scale = np.float32(WIDTH**-0.5)
         g["q"], g["k"], g["v"] = flat(s["y"]).T @ flat(dq) * scale, flat(s["x"]).T @ flat(dk), flat(s["x"]).T @ flat(dv)
@@ -177,7 +178,7 @@ def train(units: Units, texts: list[list[bytes]], steps: int = 600, batch: int =
             mean[name] += 0.1 * (x - mean[name])
             square[name] += 0.02 * (x * x - square[name])
             change = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.98**step)) + 1e-8)
-            model.weights[name] -= (pace * change).astype(np.float32)
+            model.weights[name] = np.clip(model.weights[name] - pace * change, -MAX_WEIGHT, MAX_WEIGHT).astype(np.float32)
     return model
 
 

@@ -27,7 +27,7 @@ def cents_to_double(c: Column) -> Column:
 
 def int_div(a: Column, b: Column) -> Column:
     """Floor of ``a / b`` for a >= 0 and b > 0, exact on longs."""
-    return ((a - a % b) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def rounded_ratio(num: Column, den: Column, scale: int) -> Column:

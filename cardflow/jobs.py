@@ -189,7 +189,8 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("card_txns", "landing_files", "recon_results", "table_files")
-    return landing.table_shape({n: inputs.read_input(spark, data_dir, n) for n in names})
+    return landing.table_shape({n: inputs.read_input(spark, data_dir, n) for n in names},
+                               {n: len(inputs.stored_columns(spark, data_dir, n)) for n in names})
 
 
 # Gold -------------------------------------------------------------------------
@@ -456,11 +457,9 @@ dashboard_refresh_job.__name__ = "dashboard_refresh"
 # Streaming -----------------------------------------------------------------------
 
 def _stream_lake(spark: SparkSession, data_dir: str, name: str):
-    """A fresh lake whose raw layer is loaded batch by batch in landing order."""
+    """A fresh lake with the raw layer stored, to be read as a stream."""
     lake = _fresh_lake(spark, name)
-    txns, manifest = _txns(spark, data_dir), _manifest(spark, data_dir)
-    for b in batch_ids(landing.bronze_ingest(txns, manifest)):
-        lake.ingest_bronze(txns, manifest, batches=[b])
+    lake.ingest_bronze(_txns(spark, data_dir), _manifest(spark, data_dir))
     return lake
 
 

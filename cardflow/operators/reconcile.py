@@ -301,8 +301,9 @@ def reconcile_by_batch(src: DataFrame, dst: DataFrame, key: str = KEY,
     src_cols = list(compare_columns) + ["batch_id"]
     s = _batch_metrics(src.select(*src_cols), compare_columns, True, key)
     d = _batch_metrics(dst.select(*src_cols), compare_columns, False, key)
-    dups = (dst.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("duplicate_keys")))
+    # A key held in two batches repeats in both, so keys are counted over the whole layer first.
+    dups = (dst.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("batch_id")).alias("held")).filter("n > 1")
+            .select(F.explode("held").alias("held")).select("held.batch_id").groupBy("batch_id").agg(F.count(F.lit(1)).alias("duplicate_keys")))
 
     def tagged(df, tag):
         return df.select(F.col("batch_id").alias(f"{tag}_batch"),

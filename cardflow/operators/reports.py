@@ -253,6 +253,8 @@ def approx_unique_counts(silver: DataFrame, lg_k: int = 14) -> DataFrame:
     (merchant, category) pair is sketched through its length-prefixed
     encoding, so a null in either part is a value of its own.
     """
+    # The sketch skips empty text, which is a merchant like any other, so the encoded name is counted.
+    merchant = F.when(F.col("merchant").isNotNull(), encoded_value(F.col("merchant"), T.StringType(), "merchant"))
     pair = F.concat(encoded_value(F.col("merchant"), T.StringType(), "merchant"),
                     encoded_value(F.col("category"), T.StringType(), "category"))
 
@@ -260,7 +262,7 @@ def approx_unique_counts(silver: DataFrame, lg_k: int = 14) -> DataFrame:
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
 
     return silver.agg(estimate(F.col("cc_num")).alias("approx_customers"),
-                      estimate(F.col("merchant")).alias("approx_merchants"),
+                      estimate(merchant).alias("approx_merchants"),
                       estimate(pair).alias("approx_merchant_categories"))
 
 

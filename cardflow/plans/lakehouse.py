@@ -33,6 +33,8 @@ from cardflow.sources.storage import TableStore
 BRONZE_TABLE = ("bronze", "transactions")
 SILVER_TABLE = ("silver", "transactions")
 RESULTS_TABLE = ("recon", "reconciliation_results")
+#: ``source_file`` of the row that stands for the partition of files without a batch.
+MARKER = "(no file)"
 
 
 class Lakehouse:
@@ -45,17 +47,25 @@ class Lakehouse:
     # Bronze ---------------------------------------------------------------
     def ingest_bronze(self, txns: DataFrame, manifest: DataFrame,
                       batches: Iterable[str] | None = None) -> DataFrame:
-        """Load landed rows; with ``batches`` only those batches, each replacing its partition."""
+        """Load landed rows; with ``batches`` only those batches, each replacing its partition.
+
+        Rows of files without a batch are loaded with every call. They replace
+        each other as a whole, so a file that has been assigned to a batch
+        since leaves them, and is stored once. A marker row keeps their partition from
+        being left as it was when none remain.
+        """
         bronze = bronze_ingest(txns, manifest)
         replace = batches is not None
         if replace:
-            bronze = bronze.filter(F.col("batch_id").isin(list(batches)))
+            bronze = bronze.filter(F.col("batch_id").isin([b for b in batches if b is not None]) | F.col("batch_id").isNull())
+            marker = {f.name: MARKER if f.name == "source_file" else None for f in BRONZE.fields}
+            bronze = bronze.unionByName(self.spark.createDataFrame([tuple(marker.values())], BRONZE))
         self.store.write(bronze.hint("rebalance", "batch_id"), *BRONZE_TABLE,
                          partition_by=("batch_id",), replace_partitions=replace)
         return self.bronze()
 
     def bronze(self) -> DataFrame:
-        return self.store.read(*BRONZE_TABLE, BRONZE)
+        return self.store.read(*BRONZE_TABLE, BRONZE).filter(~F.col("source_file").eqNullSafe(MARKER))
 
     # Silver ---------------------------------------------------------------
     def build_silver(self, as_of: date | str, bronze: DataFrame | None = None) -> DataFrame:

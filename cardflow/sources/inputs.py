@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cardflow.schemas import INPUTS
+from cardflow.schemas import CARD_TXNS, INPUTS
 from cardflow.session import join_path
 
 
@@ -30,18 +32,32 @@ def read_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "table_files")
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Landed CSV files with a header; declared schema by default, inference if None.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = CARD_TXNS) -> DataFrame:
+    """Landed CSV files with a header, their columns matched by name.
 
-    ``source_file`` is taken from the file the row came in when the files do
-    not carry it themselves.
+    Columns of ``schema`` that the files lack are null, and further columns
+    are left out. ``schema=None`` takes the files' own columns with inferred
+    types. Where the files don't carry ``source_file``, it is the path of the
+    file a row came in.
     """
-    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = spark.read.option("header", True).option("enforceSchema", False)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
     else:
-        df = reader.schema(schema).csv(path)
-    if "source_file" in df.columns:
+        # The header alone is read here; the rows are read with the declared types.
+        held = reader.csv(path).columns
+        kinds = {f.name: f for f in schema.fields}
+        df = reader.schema(StructType([kinds.get(c, StructField(c, StringType())) for c in held])).csv(path)
+    if "source_file" not in df.columns:
+        df = df.withColumn("source_file", df["_metadata.file_path"])
+    if schema is None:
         return df
-    return df.withColumn("source_file", df["_metadata.file_path"])
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that an input table really has, declared or not."""
+    return spark.read.parquet(join_path(data_dir, f"{name}.parquet")).columns

@@ -82,12 +82,13 @@ def landing_inventory(manifest: DataFrame) -> DataFrame:
     )
 
 
-def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row and column count of each named table, in the order given."""
+def table_shape(tables: dict[str, DataFrame], columns: dict[str, int] | None = None) -> DataFrame:
+    """Row and column count of each named table, in the order given; ``columns`` overrides the counts of ``tables``."""
+    columns = columns or {name: len(df.columns) for name, df in tables.items()}
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
-            F.lit(len(df.columns)).cast("int").alias("column_count"))
+            F.lit(columns[name]).cast("int").alias("column_count"))
         for name, df in tables.items()
     ]
     out = parts[0]

@@ -1,7 +1,9 @@
 """Path-based Parquet table store for the layers.
 
-Tables live at ``<root>/<layer>/<name>``. A partitioned table is replaced
-partition by partition (dynamic overwrite), which makes a rerun of one load
+Tables live at ``<root>/<layer>/<name>``. Replacing a table whole writes a new
+version beside the old ones, and reads take the newest that is complete, so
+results read earlier stay readable and a failed write changes nothing. A partitioned table can
+also be replaced partition by partition (dynamic overwrite), which makes a rerun of one load
 batch replace that batch's rows and nothing else. Reads use the declared
 schema and the stored column order, so partition columns keep their type
 and place.
@@ -9,8 +11,10 @@ and place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,31 +30,53 @@ class TableStore:
         self._schemas: dict[tuple[str, str], T.StructType] = {}
         self._partitions: dict[tuple[str, str], tuple[str, ...]] = {}
 
+    def _versions(self, layer: str, name: str) -> list[str]:
+        """Complete versions of a table, oldest first."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        base = hadoop.Path(join_path(self.root, layer, name))
+        files = base.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = files.globStatus(hadoop.Path(base, "v*/_SUCCESS")) or []
+        return sorted(f.getPath().getParent().getName() for f in found)
+
     def path(self, layer: str, name: str) -> str:
-        return join_path(self.root, layer, name)
+        """Folder of the newest complete version of a table."""
+        return join_path(self.root, layer, name, *self._versions(layer, name)[-1:])
 
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = (), replace_partitions: bool = False,
               mode: str = "overwrite") -> DataFrame:
         """Store ``df``; replace the whole table, or only the partitions it holds."""
+        versions = self._versions(layer, name)
+        replace_partitions = replace_partitions and bool(versions)
+        if mode == "overwrite" and not replace_partitions or not versions:
+            number = int(versions[-1][1:7]) + 1 if versions else 0
+            versions.append(f"v{number:06d}-{uuid.uuid4().hex[:8]}")
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
             writer = writer.option("partitionOverwriteMode",
                                    "dynamic" if replace_partitions else "static")
-        writer.save(self.path(layer, name))
+        writer.save(join_path(self.root, layer, name, versions[-1]))
         self._schemas[(layer, name)] = df.schema
         self._partitions[(layer, name)] = tuple(partition_by)
         return self.read(layer, name, df.schema)
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """A stored table, columns in ``schema`` order when it is given."""
+        """A stored table, columns in ``schema`` order when it is given.
+
+        Columns that the stored files lack are absent, so schema checks see
+        what is really there.
+        """
         schema = schema or self._schemas.get((layer, name))
-        reader = self.spark.read.format("parquet")
-        if schema is not None:
-            df = reader.schema(schema).load(self.path(layer, name))
-            return df.select(*schema.names)
-        return reader.load(self.path(layer, name))
+        path = self.path(layer, name)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        try:
+            held = self.spark.read.parquet(path).columns
+        except AnalysisException:  # a partitioned table without rows has no file to tell
+            held = schema.names
+        schema = T.StructType([f for f in schema.fields if f.name in held])
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def register(self, layer: str, name: str) -> str:
         """Expose a stored table in the session catalog as ``layer.name``.

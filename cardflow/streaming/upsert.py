@@ -30,39 +30,41 @@ from cardflow.sources.storage import TableStore
 TOUCHED = T.StructType([T.StructField("epoch", T.LongType()), T.StructField(MONTH, T.IntegerType())])
 
 
-def raw_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int = 8) -> DataFrame:
+def raw_stream(spark: SparkSession, bronze_path: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Raw rows with a load batch, as a stream over the stored raw layer."""
-    stream = (spark.readStream.schema(BRONZE).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(BRONZE).option("maxBytesPerTrigger", max_bytes_per_trigger)
               .parquet(bronze_path))
     return stream.filter(F.col("batch_id").isNotNull())
 
 
 def start_silver_upsert(spark: SparkSession, bronze_path: str, store: TableStore, as_of: date | str,
-                        checkpoint: str, events_path: str, max_files_per_trigger: int = 8):
+                        checkpoint: str, events_path: str, max_bytes_per_trigger: int = 1 << 30):
     """Start the upsert query; returns the running ``StreamingQuery``."""
     merge = SilverMerge(spark, store, as_of)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
+        def announce(months: list) -> None:
+            if months:
+                touched = [(int(epoch), m) for m in months]
+                spark.createDataFrame(touched, TOUCHED).coalesce(1).write.mode("append").parquet(events_path)
+
         # The merge reads the micro-batch several times; keep it rather than re-read the files.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            result = merge.apply_batch(batch)
+            merge.apply_batch(batch, announce)
         finally:
             batch.unpersist()
-        touched = [(int(epoch), m) for m in result.touched_months]
-        if touched:
-            spark.createDataFrame(touched, TOUCHED).coalesce(1).write.mode("append").parquet(events_path)
 
-    return (raw_stream(spark, bronze_path, max_files_per_trigger).writeStream
+    return (raw_stream(spark, bronze_path, max_bytes_per_trigger).writeStream
             .foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def run_silver_upsert(spark: SparkSession, bronze_path: str, store: TableStore, as_of: date | str,
-                      checkpoint: str, events_path: str, max_files_per_trigger: int = 8) -> DataFrame:
+                      checkpoint: str, events_path: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Drain the raw stream into the cleaned layer and return it."""
     start_silver_upsert(spark, bronze_path, store, as_of, checkpoint, events_path,
-                        max_files_per_trigger).awaitTermination()
+                        max_bytes_per_trigger).awaitTermination()
     return SilverMerge(spark, store, as_of).silver()
 
 

@@ -42,7 +42,7 @@ def test_upsert_and_monthly_streams_resume_from_checkpoints(spark, data_root, sc
 
     def drain():
         upsert.run_silver_upsert(spark, bronze_path, lake.store, "2024-07-01",
-                                 paths["upsert_checkpoint"], paths["events"], max_files_per_trigger=2)
+                                 paths["upsert_checkpoint"], paths["events"], max_bytes_per_trigger=20_000)
         return upsert.run_monthly_stream(spark, lake.store, "2024-07-01", paths["events"],
                                          paths["monthly_checkpoint"])
 

@@ -54,8 +54,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = C
         df = df.withColumn("source_file", df["_metadata.file_path"])
     if schema is None:
         return df
+    lineage = [] if "source_file" in kinds else ["source_file"]
     return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in schema.fields])
+                       for f in schema.fields], *lineage)
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:

@@ -13,6 +13,7 @@ Decoding joins each id to its piece of bytes.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -45,6 +46,7 @@ class Words:
     """Cuts texts into the words of a byte-level tokenizer and gives their ids."""
 
     def __init__(self, tokenizer: str, table: tuple[list[str], np.ndarray, np.ndarray] | None = None):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -103,7 +105,7 @@ def _frequent_words(texts: DataFrame, tokenizer: str) -> tuple[list[str], np.nda
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Words(tokenizer)
-        for chunk in text_chunks(frames, max_chars=8_000_000):
+        for chunk in text_chunks(frames):
             found: Counter[str] = Counter()
             for text in chunk["text"]:
                 found.update(words.cut(text))

@@ -47,6 +47,8 @@ def _symbols(texts: list[str], symbol: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def train(samples: dict[str, list[str]], kept: int = KEPT_CONTEXTS) -> ContextTrees:
     """Context trees of the languages from their sample texts."""
     languages = sorted(samples)
+    if not languages:
+        return ContextTrees([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
     seen = np.unique(np.frombuffer("".join(" " + t.lower() for k in languages for t in samples[k]).encode("utf-8", "replace"), np.uint8))
     symbol = np.zeros(256, np.int32)
     symbol[seen] = np.arange(1, len(seen) + 1)

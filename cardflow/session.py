@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cardflow-")
         spark.conf.set(CHECKPOINT_CONF, configured)
         try:

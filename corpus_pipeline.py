@@ -19,12 +19,10 @@ from cardflow.llm import bpe, language_id, mixture, quality, set_join
 from cardflow.llm.queries import table, tokenizer_file
 from cardflow.session import join_path, run_dir
 
-EVERY = F.lit(True)
-
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, takes for good."""
-    known = quality.labelled_texts(docs, table(spark, sf_dir, "labels"), EVERY)
+    known = quality.labelled_texts(docs, table(spark, sf_dir, "labels"), F.lit(True))
     model = quality.train(known["text"].tolist(), known["quality"].tolist())
     scored = quality.score(docs.withColumn("scored_text", F.col("text")), model, "scored_text")
     return scored.where("score >= 0.5").select(*docs.columns)
@@ -32,7 +30,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def documents_of_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those that are empty or hold no letters go."""
-    trees = language_id.train(language_id.sample_texts(docs, EVERY))
+    trees = language_id.train(language_id.sample_texts(docs, F.lit(True)))
     found = language_id.identify(docs.withColumn("read_text", F.col("text")), trees, "read_text")
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 

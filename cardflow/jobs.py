@@ -23,9 +23,9 @@ from cardflow.operators import audit, cleanse, diff, maintenance, reconcile as r
 from cardflow.plans import batches as batch_plan
 from cardflow.plans.batches import batch_ids, merge_batches
 from cardflow.plans.dashboard import dashboard_refresh
-from cardflow.plans.lakehouse import Lakehouse
+from cardflow.plans.lakehouse import BRONZE_TABLE, RESULTS_TABLE, Lakehouse
 from cardflow.plans.merge import MonthlyGold, SilverMerge
-from cardflow.schemas import RESULTS
+from cardflow.schemas import BRONZE, RESULTS
 from cardflow.session import run_dir, shared_dir
 from cardflow.sources import inputs
 from cardflow.sources import landing
@@ -138,7 +138,9 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer as it stood at SNAPSHOT_TIME: only rows loaded by then."""
     bronze = _bronze(spark, data_dir)
-    loaded = bronze.filter(F.col("ingestion_timestamp") <= F.lit(SNAPSHOT_TIME))
+    # The date repeats the time's condition in a form that lets the scan skip files and row groups.
+    loaded = bronze.filter((F.col("load_date") <= F.lit(SNAPSHOT_TIME.date()))
+                           & (F.col("ingestion_timestamp") <= F.lit(SNAPSHOT_TIME)))
     return cleanse.build_silver(loaded, AS_OF)
 
 
@@ -356,9 +358,12 @@ def reconcile_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored layer table with its row count."""
+    """Every stored layer table with its row count; layers never reconciled before are reconciled first."""
     lay = layers(spark, data_dir)
-    results = reconcile_layers(spark, data_dir)
+    if lay.lake.store.exists(*RESULTS_TABLE):
+        results = lay.lake.store.read(*RESULTS_TABLE, RESULTS)
+    else:
+        results = reconcile_layers(spark, data_dir)
     tables = [("bronze", "transactions", lay.bronze), ("silver", "transactions", lay.silver)]
     tables += [("gold", n, lay.gold(n)) for n in summaries.GOLD_TABLES]
     tables.append(("recon", "reconciliation_results", results))
@@ -409,6 +414,14 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_plan
 
 
+def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored raw layer, which has small files for every batch, as few large ones; compare both copies."""
+    path = layers(spark, data_dir).lake.store.path(*BRONZE_TABLE)
+    compacted = maintenance.compact_table_files(spark, path, run_dir(spark, "compacted"), schema=BRONZE)
+    return maintenance.stored_copies({"stored": spark.read.schema(BRONZE).parquet(path).select(*BRONZE.names),
+                                      "compacted": compacted})
+
+
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.snapshot_history(_inventory(spark, data_dir))
 
@@ -447,7 +460,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store every dashboard tile; list tiles with their row counts."""
     lay = layers(spark, data_dir)
-    return dashboard_refresh(lay.lake.store, lay.bronze, lay.silver,
+    gold = {name: lay.gold(name) for name in ("monthly_summary", "merchant_summary", "fraud_summary")}
+    return dashboard_refresh(lay.lake.store, lay.bronze, lay.silver, gold,
                              inputs.read_recon_results(spark, data_dir))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.money import percent_2dp
 from cardflow.functions.timeparse import parse_utc_timestamp, utc_date
+from cardflow.session import shared_dir
 from cardflow.sources.broadcast import bounded_broadcast
 
 
@@ -16,13 +17,14 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     A late row makes the merge rewrite an older month, so the share of late
     rows per batch sizes the merge's work. Batches are summarised first (one
     row each) and the previous batch's landing time is a window over those
-    summary rows, in batch order; the summary is joined back as a
-    size-checked broadcast.
+    summary rows, in batch order; the summary is kept once and joined back
+    as a size-checked broadcast.
     """
     batched = bronze.filter(F.col("batch_id").isNotNull())
     per_batch = batched.groupBy("batch_id").agg(F.max("ingestion_timestamp").alias("_landed"))
     ordered = Window.orderBy("batch_id")
-    prev = per_batch.select("batch_id", F.lag("_landed").over(ordered).alias("_prev_landed"))
+    shared_dir(bronze.sparkSession)
+    prev = per_batch.select("batch_id", F.lag("_landed").over(ordered).alias("_prev_landed")).checkpoint()
     ts = parse_utc_timestamp(F.col("trans_date_trans_time"))
     late = ts < F.col("_prev_landed")
     rows = batched.join(bounded_broadcast(prev), "batch_id").select("batch_id", ts.alias("_ts"), late.alias("_late"))

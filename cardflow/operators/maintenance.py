@@ -14,9 +14,13 @@ larger files to a new location.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardflow.functions.encode import hash_prefix_value, row_hash_column
 
 TARGET_BYTES = 134_217_728
 RETENTION_HOURS = 168
@@ -167,8 +171,22 @@ def stored_file_sizes(df: DataFrame) -> DataFrame:
         "file_path", "size_bytes").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def stored_copies(copies: dict[str, DataFrame]) -> DataFrame:
+    """Per named copy of a stored table: its files, bytes, rows and a fingerprint of the rows in any order."""
+    parts = []
+    for name, df in copies.items():
+        files = df.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+                          hash_prefix_value(row_hash_column(df)).cast("decimal(20,0)").alias("hash"))
+        files = files.groupBy("file", "size").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hash"))
+        parts.append(files.agg(
+            F.count(F.lit(1)).alias("file_count"), F.sum("size").alias("total_bytes"), F.sum("n").alias("row_count"),
+            F.sum("hash").cast("string").alias("fingerprint")).select(F.lit(name).alias("copy"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def compact_table_files(spark: SparkSession, src_path: str, dst_path: str,
-                        target_bytes: int = TARGET_BYTES, partition_by: tuple[str, ...] = ()) -> DataFrame:
+                        target_bytes: int = TARGET_BYTES, partition_by: tuple[str, ...] = (),
+                        schema: StructType | None = None) -> DataFrame:
     """Rewrite a Parquet table as files of about ``target_bytes`` at a new path.
 
     Sizes and row counts come from the stored files' metadata (one small
@@ -176,9 +194,10 @@ def compact_table_files(spark: SparkSession, src_path: str, dst_path: str,
     planned number of files, so output files come out even. A partitioned
     table is rebalanced on its partition columns, which lets AQE split a
     large partition over several writers, and each file is capped at the
-    number of rows that fills ``target_bytes``. Returns the compacted table.
+    number of rows that fills ``target_bytes``. ``schema`` keeps the types of
+    partition columns, which are guessed without it. Returns the compacted table.
     """
-    src = spark.read.parquet(src_path)
+    src = (spark.read.schema(schema) if schema else spark.read).parquet(src_path)
     sizes = stored_file_sizes(src).agg(F.sum("size_bytes").alias("b"), F.sum("n_rows").alias("r")).first()
     total, rows = int(sizes["b"] or 0), int(sizes["r"] or 0)
     n_files = max(1, -(-total // target_bytes))

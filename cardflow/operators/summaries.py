@@ -77,53 +77,6 @@ def category_totals(silver: DataFrame) -> DataFrame:
             .orderBy(F.col("total_amount").desc_nulls_last(), F.col("category").asc_nulls_last()))
 
 
-def gold_tables_one_pass(silver: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """All four gold tables from one scan of the silver layer.
-
-    One grouping-sets aggregate computes the four groupings at once (the
-    scan reads the union of their columns once and aggregates partially on
-    the map side); ``grouping_id`` tells the groupings apart, so a real null
-    key is never confused with a column not grouped on. Returns the shared
-    aggregate (persist it while the tables are written) and the tables.
-    """
-    sets = [list(MONTH_KEYS), list(CUSTOMER_KEYS), list(MERCHANT_KEYS), list(SEGMENT_KEYS)]
-    columns = list(dict.fromkeys(c for s in sets for c in s))
-    shared = silver.groupingSets(sets, *columns).agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(cents("amt")).alias("_cents"),
-        F.count("amt").alias("_n_amt"),
-        F.sum("is_fraud").cast("long").alias("_fraud"))
-
-    def gid(keys) -> int:
-        # grouping_id has one bit per grouping column, set when the column is not grouped.
-        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
-
-    def part(keys):
-        return shared.filter(F.col("_gid") == gid(keys))
-
-    def totals(keys, count_name, total_name, avg_name, fraud_name):
-        return part(keys).select(
-            *keys, F.col("_rows").alias(count_name),
-            cents_to_double(F.col("_cents")).alias(total_name),
-            avg_cents(F.col("_cents"), F.col("_n_amt")).alias(avg_name),
-            F.col("_fraud").alias(fraud_name))
-
-    tables = {
-        "monthly_summary": totals(MONTH_KEYS, "total_transactions", "total_amount",
-                                  "avg_transaction_amount", "fraud_transactions"),
-        "customer_summary": totals(CUSTOMER_KEYS, "total_transactions", "total_spent",
-                                   "avg_spent", "fraud_transaction_count"),
-        "merchant_summary": totals(MERCHANT_KEYS, "total_transactions", "total_revenue",
-                                   "avg_transaction", "fraud_transactions"),
-        "fraud_summary": part(SEGMENT_KEYS).select(
-            *SEGMENT_KEYS, F.col("_rows").alias("total_transactions"), F.col("_fraud").alias("fraud_count"),
-            percent_2dp(F.col("_fraud"), F.col("_rows")).alias("fraud_percentage"),
-            cents_to_double(F.col("_cents")).alias("total_transaction_amount")),
-    }
-    return shared, tables
-
-
 GOLD_TABLES = {
     "monthly_summary": monthly_summary,
     "customer_summary": customer_summary,

@@ -20,12 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators.cleanse import build_silver
-from cardflow.operators.summaries import GOLD_TABLES, gold_tables_one_pass
+from cardflow.operators.summaries import GOLD_TABLES
 from cardflow.schemas import BRONZE, SILVER
 from cardflow.sources.landing import bronze_ingest
 from cardflow.sources.storage import TableStore
@@ -82,25 +81,11 @@ class Lakehouse:
                      names: Iterable[str] = tuple(GOLD_TABLES)) -> dict[str, DataFrame]:
         """Recompute and replace each named gold table whole.
 
-        Several tables come from one shared grouping-sets pass over silver,
-        persisted while the tables are written; a single table is computed
-        on its own.
+        Every table has its own pass, which scans only the columns it groups
+        and sums; one shared pass would repeat each row for every table.
         """
         silver = silver if silver is not None else self.silver()
-        names = list(names)
-        out = {}
-        if len(names) > 1:
-            shared, tables = gold_tables_one_pass(silver)
-            shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                for name in names:
-                    out[name] = self.store.write(tables[name], "gold", name)
-            finally:
-                shared.unpersist()
-            return out
-        for name in names:
-            out[name] = self.store.write(GOLD_TABLES[name](silver), "gold", name)
-        return out
+        return {name: self.store.write(GOLD_TABLES[name](silver), "gold", name) for name in names}
 
     def gold(self, name: str) -> DataFrame:
         return self.store.read("gold", name)

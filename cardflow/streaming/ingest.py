@@ -2,18 +2,21 @@
 
 Landed files are read with a declared schema by the file stream source,
 oldest modification time first, each file's rows taken whole. Rows get
-their lineage from the landing manifest (a stream-static join against a
-size-checked broadcast) and go to the raw layer through the Parquet file
-sink. The sink's commit log and the checkpoint make the ingest
-exactly-once: after a stop the query resumes from the checkpoint, reading
-no file twice and skipping none.
+their lineage from the landing manifest, which is read anew for every
+micro-batch, so files listed while the query runs get theirs too. Each
+micro-batch is stored in a folder of its own, named by its number. After a
+stop the query resumes from the checkpoint, and a micro-batch that runs again
+replaces its own folder, so no file is stored twice and none is skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.schemas import BRONZE, CARD_TXNS
+from cardflow.session import join_path
 from cardflow.sources.landing import add_lineage
 
 
@@ -27,19 +30,24 @@ def landed_stream(spark: SparkSession, landing_path: str, fmt: str = "parquet",
     return reader.load(landing_path)
 
 
-def start_bronze_ingest(spark: SparkSession, landing_path: str, manifest: DataFrame,
+def start_bronze_ingest(spark: SparkSession, landing_path: str, manifest: Callable[[], DataFrame],
                         bronze_path: str, checkpoint: str, fmt: str = "parquet",
                         max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the ingest query; returns the running ``StreamingQuery``."""
-    rows = add_lineage(landed_stream(spark, landing_path, fmt, max_files_per_trigger), manifest)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", bronze_path)
-              .partitionBy("batch_id"))
+    """Start the ingest query; returns the running ``StreamingQuery``.
+
+    ``manifest`` reads the landing manifest as it is when called.
+    """
+    def store(rows: DataFrame, number: int) -> None:
+        (add_lineage(rows, manifest()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch_id").parquet(join_path(bronze_path, f"micro_batch={number}")))
+
+    writer = (landed_stream(spark, landing_path, fmt, max_files_per_trigger).writeStream
+              .foreachBatch(store).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_bronze_ingest(spark: SparkSession, landing_path: str, manifest: DataFrame,
+def run_bronze_ingest(spark: SparkSession, landing_path: str, manifest: Callable[[], DataFrame],
                       bronze_path: str, checkpoint: str, fmt: str = "parquet",
                       max_files_per_trigger: int = 1) -> DataFrame:
     """Ingest every file landed so far, then return the raw layer as stored."""
@@ -50,5 +58,5 @@ def run_bronze_ingest(spark: SparkSession, landing_path: str, manifest: DataFram
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The raw layer written by the sink (only committed files are read)."""
+    """The raw layer that the ingest has written so far."""
     return spark.read.schema(BRONZE).parquet(bronze_path).select(*BRONZE.names)

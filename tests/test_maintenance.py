@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from cardflow import jobs
 from cardflow.operators import diff, maintenance
 from cardflow.schemas import TABLE_FILES
 
@@ -75,3 +76,10 @@ def test_compacting_a_partitioned_table_keeps_rows(spark, scratch):
     assert len(out.inputFiles()) < len(before.inputFiles())
     fp = lambda d: diff.fingerprint(d, ["p", "v"]).first().asDict()
     assert fp(out.select("p", "v")) == fp(before.select("p", "v"))
+
+
+def test_compacting_the_raw_layer_changes_files_only(spark, data_root):
+    stored, compacted = jobs.compact_raw_layer(spark, f"{data_root}/sf0.001").collect()
+    assert (stored["copy"], compacted["copy"]) == ("stored", "compacted")
+    assert compacted.file_count == 1 < stored.file_count
+    assert stored.row_count > 0 and (stored.row_count, stored.fingerprint) == (compacted.row_count, compacted.fingerprint)

@@ -17,10 +17,10 @@ def test_ingest_resumes_after_stop(spark, data_root, scratch):
     for i, name in enumerate(files):
         txns.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing_dir}/f{i:03d}")
         if i == 1:
-            first = run_bronze_ingest(spark, f"{landing_dir}/*", manifest, bronze_dir, ckpt)
+            first = run_bronze_ingest(spark, f"{landing_dir}/*", lambda: manifest, bronze_dir, ckpt)
             assert first.count() == txns.filter(F.col("source_file").isin(files[:2])).count()
-    out = run_bronze_ingest(spark, f"{landing_dir}/*", manifest, bronze_dir, ckpt)
-    again = run_bronze_ingest(spark, f"{landing_dir}/*", manifest, bronze_dir, ckpt)
+    out = run_bronze_ingest(spark, f"{landing_dir}/*", lambda: manifest, bronze_dir, ckpt)
+    again = run_bronze_ingest(spark, f"{landing_dir}/*", lambda: manifest, bronze_dir, ckpt)
     expected = landing.bronze_ingest(txns, manifest)
     key = lambda rows: sorted(normalized(rows), key=repr)
     assert key(out.collect()) == key(expected.collect())
@@ -67,8 +67,27 @@ def test_ingest_of_landed_csv_files(spark, data_root, scratch):
     txns, manifest = inputs.read_card_txns(spark, data_dir), inputs.read_landing_files(spark, data_dir)
     (txns.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/landing"))
-    out = run_bronze_ingest(spark, f"{scratch}/landing", manifest, f"{scratch}/bronze", f"{scratch}/ckpt",
+    out = run_bronze_ingest(spark, f"{scratch}/landing", lambda: manifest, f"{scratch}/bronze", f"{scratch}/ckpt",
                             fmt="csv", max_files_per_trigger=2)
     expected = landing.bronze_ingest(txns, manifest)
     key = lambda df: sorted(normalized(df.fillna("").collect()), key=repr)
     assert key(out) == key(expected)
+
+
+def test_files_listed_while_the_ingest_runs_get_their_batch(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    txns, manifest = inputs.read_card_txns(spark, data_dir), inputs.read_landing_files(spark, data_dir)
+    files = [r[0] for r in manifest.where("batch_id is not null").join(txns, "source_file").select("source_file")
+             .distinct().orderBy("source_file").limit(2).collect()]
+    for k, name in enumerate(files):
+        txns.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{scratch}/landing/f{k}")
+    reads = []
+
+    def growing_manifest():
+        reads.append(len(reads))
+        return manifest.limit(0) if len(reads) == 1 else manifest
+
+    out = run_bronze_ingest(spark, f"{scratch}/landing/*", growing_manifest, f"{scratch}/bronze", f"{scratch}/ckpt")
+    listed = {r.source_file: r.batch_id for r in out.select("source_file", "batch_id").distinct().collect()}
+    assert len(reads) == 2 and sorted(listed) == files
+    assert sum(batch is not None for batch in listed.values()) == 1

@@ -11,9 +11,9 @@ amount or merchant.
 The survivor is taken with ``row_number() = 1`` over the key window. Spark
 plans that as a partial ``WindowGroupLimit`` before the shuffle, so each
 map task forwards at most one row per key and a hot key cannot flood one
-reducer. The per-row accounting (flag_duplicates, rejected_rows,
-row_accounting) uses the same order through a grouped ``max`` of a struct,
-which is partially aggregated on the map side as well.
+reducer; row_accounting counts these same survivors. The flags of single rows
+(flag_duplicates, rejected_rows) use the same order through a grouped ``max``
+of a struct, which is partially aggregated on the map side as well.
 """
 
 from __future__ import annotations
@@ -178,27 +178,39 @@ def _expand(annotated: DataFrame, chunk_rows: int) -> DataFrame:
 
 
 def flag_duplicates(bronze: DataFrame, key: str = KEY, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Every raw row plus ``copy_count`` and ``is_surplus``; one non-surplus row per key."""
+    """Every raw row plus ``copy_count`` and ``is_surplus``; one non-surplus row per key.
+
+    Rows without a key are copies of none: they are counted together, take no
+    part in the join, and are never surplus.
+    """
     cols = bronze.columns
-    rows = _expand(annotate_copies(bronze, key, chunk_rows), chunk_rows)
-    surplus = F.when(F.col(key).isNull(), F.lit(False)).otherwise(
-        ~(F.col("_best") & (F.col("_copy") == 1)))
-    return rows.select(*cols, F.col("copy_count").cast("long").alias("copy_count"),
-                       surplus.alias("is_surplus"))
+    rows = _expand(annotate_copies(drop_null_keys(bronze, key), key, chunk_rows), chunk_rows)
+    flagged = rows.select(*cols, F.col("copy_count").cast("long").alias("copy_count"),
+                          (~(F.col("_best") & (F.col("_copy") == 1))).alias("is_surplus"))
+    keyless = bronze.filter(F.col(key).isNull())
+    number = keyless.agg(F.count(F.lit(1))).scalar()
+    return flagged.unionByName(keyless.select(*cols, number.alias("copy_count"),
+                                              F.lit(False).alias("is_surplus")))
+
+
+def _survivor_outcome(as_of: date | str) -> Column:
+    """What the validity rule makes of a surviving row."""
+    age = age_years(F.col("dob"), as_of)
+    return (F.when(~F.coalesce(F.col("amt") > 0, F.lit(False)), "bad_amount")
+            .when(~F.coalesce(age > MIN_AGE_EXCLUSIVE, F.lit(False)), "bad_age")
+            .otherwise("kept"))
 
 
 def classify_rows(bronze: DataFrame, as_of: date | str, key: str = KEY,
                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every raw row with ``outcome``: the first reject reason that applies, else 'kept'."""
     cols = bronze.columns
-    rows = _expand(annotate_copies(bronze, key, chunk_rows), chunk_rows)
-    age = age_years(F.col("dob"), as_of)
-    outcome = (F.when(F.col(key).isNull(), "null_key")
-               .when(~(F.col("_best") & (F.col("_copy") == 1)), "duplicate")
-               .when(~F.coalesce(F.col("amt") > 0, F.lit(False)), "bad_amount")
-               .when(~F.coalesce(age > MIN_AGE_EXCLUSIVE, F.lit(False)), "bad_age")
-               .otherwise("kept"))
-    return rows.select(*cols, outcome.alias("outcome"))
+    rows = _expand(annotate_copies(drop_null_keys(bronze, key), key, chunk_rows), chunk_rows)
+    surplus = ~(F.col("_best") & (F.col("_copy") == 1))
+    outcome = F.when(surplus, "duplicate").otherwise(_survivor_outcome(as_of))
+    keyless = bronze.filter(F.col(key).isNull())
+    return (rows.select(*cols, outcome.alias("outcome"))
+            .unionByName(keyless.select(*cols, F.lit("null_key").alias("outcome"))))
 
 
 def rejected_rows(bronze: DataFrame, as_of: date | str, key: str = KEY,
@@ -212,28 +224,18 @@ def rejected_rows(bronze: DataFrame, as_of: date | str, key: str = KEY,
 def row_accounting(bronze: DataFrame, as_of: date | str, key: str = KEY) -> DataFrame:
     """Rows and amount per outcome; all five outcomes present, in a fixed order.
 
-    Counts are taken on the collapsed copy groups (``_copies`` weights), so
-    no expansion happens before aggregating.
+    Duplicates are what the survivors leave of all rows with a key, so the
+    only rows shuffled are one per key and map task, and nothing is joined
+    back to the raw rows.
     """
-    annotated = annotate_copies(bronze, key)
-    age = age_years(F.col("dob"), as_of)
-    # The survivor group contributes one kept-or-rejected row and _copies - 1 duplicates.
-    first = (F.when(F.col(key).isNull(), "null_key")
-             .when(~F.col("_best"), "duplicate")
-             .when(~F.coalesce(F.col("amt") > 0, F.lit(False)), "bad_amount")
-             .when(~F.coalesce(age > MIN_AGE_EXCLUSIVE, F.lit(False)), "bad_age")
-             .otherwise("kept"))
-    one = F.when(F.col(key).isNull() | ~F.col("_best"), F.col("_copies")).otherwise(F.lit(1))
-    extra = F.when(F.col(key).isNull() | ~F.col("_best"), F.lit(0)).otherwise(F.col("_copies") - 1)
-    amt_c = cents("amt")
-    parts = annotated.select(
-        F.explode(F.array(
-            F.struct(first.alias("outcome"), one.cast("long").alias("n"),
-                     (amt_c * one).alias("c")),
-            F.struct(F.lit("duplicate").alias("outcome"), extra.cast("long").alias("n"),
-                     (amt_c * extra).alias("c")),
-        )).alias("p")).select("p.*").filter("n > 0")
-    sums = parts.groupBy("outcome").agg(F.sum("n").alias("row_count"), F.sum("c").alias("cents"))
+    totals = [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(cents("amt")), F.lit(0).cast("long")).alias("c")]
+    raw = bronze.groupBy(F.when(F.col(key).isNull(), "null_key").otherwise("duplicate").alias("outcome")).agg(*totals)
+    judged = (dedup_by_key(drop_null_keys(bronze, key), key)
+              .groupBy(_survivor_outcome(as_of).alias("outcome")).agg(*totals))
+    moved = judged.select(F.inline(F.array(
+        F.struct("outcome", "n", "c"),
+        F.struct(F.lit("duplicate").alias("outcome"), (-F.col("n")).alias("n"), (-F.col("c")).alias("c")))))
+    sums = raw.unionByName(moved).groupBy("outcome").agg(F.sum("n").alias("row_count"), F.sum("c").alias("cents"))
     spark = bronze.sparkSession
     frame = spark.createDataFrame([(o, i) for i, o in enumerate(OUTCOMES)], "outcome string, _pos int")
     out = F.broadcast(frame).join(sums, on="outcome", how="left")

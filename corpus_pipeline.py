@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import bpe, language_id, mixture, quality, set_join
+from cardflow.llm.components import stored
 from cardflow.llm.queries import table, tokenizer_file
 from cardflow.session import join_path, run_dir
 
@@ -36,10 +37,17 @@ def documents_of_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: the one with the smallest id."""
-    groups = set_join.similar_sets(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of similar ones: the one with the smallest id, null last.
+
+    Rows are told apart by id and text, so null and repeated ids do no harm. Of
+    rows that agree in both, one stays.
+    """
+    row = F.concat(F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~")), F.lit("-"),
+                   F.hex(F.xxhash64("text")))
+    groups = set_join.similar_sets(docs.select(row.alias("row"), "text"), "row")
+    kept = stored(groups.where("row = component_id").groupBy(F.col("row").alias("kept_row")).agg(F.count("*").alias("times")))
+    once, repeated = (docs.join(kept.where(times), row == F.col("kept_row"), "left_semi") for times in ("times = 1", "times > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.batches import text_chunks
+from cardflow.llm.samples import first_by_hash
 
-#: Training texts for each language, and the most characters read of all of them together.
+#: Training texts for each language.
 SAMPLE_TEXTS = 400
 #: Contexts of each length that the trees keep, the most frequent first.
 KEPT_CONTEXTS = 6_000
@@ -106,9 +107,8 @@ def code_lengths(trees: ContextTrees, texts: list[str]) -> np.ndarray:
 
 def sample_texts(docs: DataFrame, training: Column, per_language: int = SAMPLE_TEXTS) -> dict[str, list[str]]:
     """Up to ``per_language`` labelled texts of each language, chosen by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    rows = (docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).toPandas())
+    known = docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    rows = first_by_hash(known, "lang", per_language, "doc_id", "text").toPandas()
     return {lang: frame["text"].tolist() for lang, frame in rows.groupby("lang")}
 
 

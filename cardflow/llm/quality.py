@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.batches import text_chunks
+from cardflow.llm.samples import first_by_hash
 
 #: Labelled texts of each label to learn from.
 SAMPLE_TEXTS = 1_000
@@ -72,9 +73,8 @@ def score_texts(model: LabelledVectors, texts: list[str], neighbours: int = NEIG
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, training: Column, per_label: int = SAMPLE_TEXTS) -> pd.DataFrame:
     """Texts of up to ``per_label`` documents of each label, chosen by a hash of the id."""
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(training & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label))
+    known = labels.where(training & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    chosen = first_by_hash(known, "quality", per_label)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     return rows.toPandas().fillna({"text": ""}).sort_values(["doc_id", "quality"])
 

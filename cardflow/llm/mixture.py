@@ -27,6 +27,7 @@ BUCKET_DOCS = 20_000
 #: Slots that one row of the plan expands to.
 RUN_SLOTS = 4_096
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]*"
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS) -> DataFrame:
@@ -133,22 +134,37 @@ def mixed_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+def stretches(parts: str) -> Column:
+    """Sorted spans of words, those that touch united."""
+    def touch(left: Column, right: Column) -> Column:
+        return F.coalesce(left["first"] + left["words"] == right["first"], F.lit(False))
+
+    firsts = F.filter(parts, lambda p, k: ~touch(F.get(parts, k - 1), p))
+    lasts = F.filter(parts, lambda p, k: ~touch(p, F.get(parts, k + 1)))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(
+        a["first"].alias("first"), (b["first"] + b["words"] - a["first"]).alias("words")))
+
+
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 **settings) -> DataFrame:
-    """The texts of a mix, with the columns of ``docs``: a row for each document and pass over its source.
+    """The passages of a mix, with the columns of ``docs``.
 
-    Where a pass takes a document whole, its text stays as it is; otherwise the
-    words taken are joined by spaces in their order.
+    Each stretch of a document that one pass over its source takes without a
+    gap is a row of its own, cut from the text with its white space as it was.
+    A document taken whole stays as it is.
     """
     documents = stored(laid_out(docs, id_col, text_col, source_col))
     spans, _ = mix(documents, **settings)
-    taken = (spans.groupBy(F.col("source").alias("of"), F.col("start").alias("at"), "repeat")
-             .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("parts")))
+    parts = F.sort_array(F.collect_list(F.struct("first", "words")))
+    taken = spans.groupBy(F.col("source").alias("of"), F.col("start").alias("at"), "repeat").agg(parts.alias("parts"))
     taken = (documents.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0))
-             .select(F.col("id").alias("taken_id"), "text_hash", "size", "taken", "parts"))
+             .select(F.col("id").alias("taken_id"), "text_hash", "size", stretches("parts").alias("stretches")))
     texts = docs.withColumn("own_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "own_hash"])
-    words = F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))
-    chosen = F.flatten(F.transform("parts", lambda p: F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int"))))
+    words = F.regexp_extract_all(text_col, F.lit(SPACE + WORD), F.lit(0))
+    passages = F.transform("stretches", lambda s: F.regexp_replace(
+        F.array_join(F.slice("spaced_words", s["first"].cast("int") + 1, s["words"].cast("int")), ""), "^" + SPACE, ""))
+    whole = F.element_at("stretches", 1)["words"] == F.col("size")
     return (texts.join(taken, F.col(id_col).eqNullSafe(F.col("taken_id")) & (F.col("own_hash") == F.col("text_hash")))
-            .withColumn(text_col, F.when(F.col("taken") == F.col("size"), F.col(text_col)).otherwise(F.array_join(chosen, " ")))
+            .withColumn("spaced_words", F.when(~whole, words))
+            .withColumn(text_col, F.explode(F.when(whole, F.array(text_col)).otherwise(passages)))
             .select(*docs.columns))

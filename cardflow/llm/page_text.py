@@ -3,9 +3,12 @@
 A page becomes a tree of its block elements. Each node's density is its
 characters per tag, adjusted by how much of its text and tags are links. The
 sum of a node's child densities is largest where an article's paragraphs sit
-side by side, so the subtree with the largest sum is the article. The lowest density on
-its path from the body is the threshold below which link lists inside it are dropped.
-Elements that name themselves as menus, adverts, forms and the like never take part.
+side by side. The lowest density on the path from the body to that node is the threshold
+for content: from the body down, every node that reaches it gives the subtree with the
+largest sum in it. An article in several sections is gathered that way, and what
+stands between its parts, such as titles and short paragraphs, belongs to it. Link lists
+below the threshold are dropped. Elements that name themselves as menus, adverts and the
+like take no part.
 """
 
 from __future__ import annotations
@@ -85,7 +88,7 @@ def _tree(html: str, never: frozenset[str]) -> tuple[list[Node], list[str]]:
         for tag, own in reversed(within[place:]):
             links -= tag == "a"
             if own > 0 and tag == nodes[own].tag:
-                nodes[own].last = len(runs)
+                nodes[own].last = len(runs) - (not runs[-1])
         del within[place:]
         node = within[-1][1] if within else 0
 
@@ -126,8 +129,8 @@ def _tree(html: str, never: frozenset[str]) -> tuple[list[Node], list[str]]:
         links += tag == "a"
         within.append((tag, node))
     text(len(html))
-    for each in nodes:
-        each.last = each.last or len(runs)
+    close(0)
+    nodes[0].last = len(runs)
     for each in reversed(nodes[1:]):
         above = nodes[each.parent]
         above.chars += each.chars
@@ -148,24 +151,61 @@ def _density(node: Node, body: Node) -> float:
     return plain * math.log(max(1, ratio)) / max(math.log(base), 1e-3)
 
 
-def main_text(html: str, never: frozenset[str] = _NEVER) -> str:
-    """The text of a page's article: its blocks in order, separated by an empty line."""
-    nodes, runs = _tree(html, never)
-    body = nodes[0]
-    density = [_density(node, body) for node in nodes]
+def _gathered(nodes: list[Node], density: list[float]) -> tuple[list[int], float]:
+    """The subtrees that hold the page's content, the densest first, and the density from which text counts as content."""
     sums = [sum(density[k] for k in node.children) for node in nodes]
-    best = max(range(len(nodes)), key=sums.__getitem__)
-    threshold, k = density[best], best
+    densest = list(range(len(nodes)))
+    for k in range(len(nodes) - 1, 0, -1):
+        above = nodes[k].parent
+        if sums[densest[k]] >= sums[densest[above]] and sums[densest[k]] > sums[above]:
+            densest[above] = densest[k]
+    threshold, k = density[densest[0]], densest[0]
     while k >= 0:
         threshold, k = min(threshold, density[k]), nodes[k].parent
-    dropped: set[int] = set()
-    for k in range(best + 1, len(nodes)):
-        node = nodes[k]
-        if node.first < nodes[best].last and density[k] < threshold and 2 * node.link_chars > node.chars:
-            dropped.update(range(node.first, node.last))
-    blocks = (" ".join(unescape(runs[k]).split()) for k in range(nodes[best].first, nodes[best].last) if k not in dropped)
-    found = "\n\n".join(block for block in blocks if block)
-    return found if found or "form" not in never else main_text(html, never - {"form"})
+    found, inside, open_nodes = [densest[0]], {densest[0]}, [0]
+    while open_nodes:
+        k = open_nodes.pop()
+        if k in inside:
+            continue
+        best = nodes[densest[k]]
+        if densest[k] not in inside and best.chars and 2 * best.link_chars <= best.chars:
+            found.append(densest[k])
+            inside.add(densest[k])
+        open_nodes += [c for c in nodes[k].children if density[c] >= threshold]
+    return found, threshold
+
+
+def _common(nodes: list[Node], found: list[int]) -> int:
+    """The smallest subtree that holds all of ``found``."""
+    first, last = min(found), max(found)
+    while first != last:
+        first, last = sorted((first, nodes[last].parent))
+    return first
+
+
+def main_text(html: str, never: frozenset[str] = _NEVER) -> str:
+    """The text of a page's article: its blocks in order, separated by an empty line."""
+    nodes, runs = _tree(html, never)
+    density = [_density(node, nodes[0]) for node in nodes]
+    found, threshold = _gathered(nodes, density)
+    k, article = found[0], 0
+    while k > 0:
+        k, article = nodes[k].parent, k if nodes[k].tag in ("article", "main") else article
+    after = article + 1  # nodes of a subtree follow one another
+    while after < len(nodes) and nodes[after].parent >= article:
+        after += 1
+    of_article = [k for k in found if article <= k < after]
+    kept: set[int] = set()
+    for top in {_common(nodes, of_article), *found}:
+        kept.update(range(nodes[top].first, nodes[top].last))
+    dropped = 0
+    for k, node in enumerate(nodes):
+        if node.last > dropped and density[k] < threshold and 2 * node.link_chars > node.chars:
+            kept.difference_update(range(node.first, node.last))
+            dropped = node.last
+    blocks = (" ".join(unescape(runs[k]).split()) for k in sorted(kept))
+    text = "\n\n".join(block for block in blocks if block)
+    return text if text or "form" not in never else main_text(html, never - {"form"})
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

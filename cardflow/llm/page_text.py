@@ -8,7 +8,7 @@ for content: from the body down, every node that reaches it gives the subtree wi
 largest sum in it. An article in several sections is gathered that way, and what
 stands between its parts, such as titles and short paragraphs, belongs to it. Link lists
 below the threshold are dropped. Elements that name themselves as menus, adverts and the
-like take no part.
+like take no part, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ _NAMES = frozenset("""ad ads advert adverts advertisement advertising banner bre
     cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share
     sharing sidebar social sponsor sponsored subscribe toolbar complementary contentinfo search""".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Names that begin so mark what readers wrote, however long it is.
+_REPLIES = re.compile(r"""(?:^|[\s"'])(?:comments?|disqus)(?![a-z])""")
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true)""", re.I)
 #: An open element of the first name ends where one of the second begins.
 _CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "option": "option"} | dict.fromkeys(
@@ -59,34 +61,80 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
-def _left_out(tag: str, attributes: str, within: list[tuple[str, int]], never: frozenset[str]) -> bool:
-    if tag in never or tag == "header" and not any(t in ("article", "main") for t, _ in within):
+@dataclass
+class Part:
+    """An article, or an element with a name that speaks against it; sizes are in characters outside links."""
+
+    at: int
+    before: int
+    named: bool
+    replies: bool
+    end: int = 0
+    size: int = 0
+    article: int = 0
+
+
+def _left_out(tag: str, attributes: str, within: list[tuple[str, int, Part | None]], never: frozenset[str]) -> bool:
+    if tag in never or tag == "header" and not any(t in ("article", "main") for t, *_ in within):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    named = (word for value in _NAMED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
-    return not _NAMES.isdisjoint(named) or bool(_HIDDEN.search(attributes))
+    return tag not in ("html", "body", "article", "main") and bool(attributes and _HIDDEN.search(attributes))
+
+
+def _part(tag: str, attributes: str, at: int, before: int) -> Part | None:
+    values = [value.lower() for value in _NAMED.findall(attributes or "")]
+    named = any(not _NAMES.isdisjoint(re.split(r"[^a-z]+", value)) for value in values)
+    if named or tag in ("article", "main"):
+        return Part(at, before, named, any(map(_REPLIES.search, values)))
+    return None
+
 
+def _wrappers(parts: list[Part], size: int) -> frozenset[int]:
+    """Where elements begin that hold the article in spite of their names.
 
-def _tree(html: str, never: frozenset[str]) -> tuple[list[Node], list[str]]:
-    """The page's block elements in order, and its runs of text, each ended by the border of a block."""
-    nodes, runs = [Node(-1, "body", 0)], [""]
-    within: list[tuple[str, int]] = []  # open elements with their node; -1: left out
-    node, links, at = 0, 0, 0
+    They hold an article or main element with more than half the text of the
+    largest one, or most of the page's text that is not in links. The latter
+    may also be a long advert beside a short article, so an article element
+    beside them must be a mere teaser, with less than a tenth of their text.
+    """
+    articles = [part for part in parts if not part.named]
+    largest = max((part.size for part in articles), default=0)
+
+    def most_text(part: Part) -> bool:
+        return 2 * part.size > size and not part.replies and not any(
+            10 * each.size >= part.size for each in articles if each.size and (each.end <= part.at or part.end <= each.at))
+
+    return frozenset(part.at for part in parts if part.named and (2 * part.article > largest or most_text(part)))
+
+
+def _tree(html: str, never: frozenset[str], wrappers: frozenset[int] | None = None) -> tuple[list[Node], list[str], list[Part]]:
+    """The page's block elements in order, its runs of text, each ended by the border of a block, and its parts.
+
+    Elements are left out by name unless they begin at one of ``wrappers``; without these, names do not count.
+    """
+    nodes, runs, parts = [Node(-1, "body", 0)], [""], []
+    within: list[tuple[str, int, Part | None]] = []  # open elements with their node, -1 if left out
+    around: list[Part] = []
+    node, links, at, plain = 0, 0, 0, 0
 
     def text(upto: int) -> None:
-        nonlocal at
+        nonlocal at, plain
         if node >= 0 and upto > at:
             piece = html[at:upto]
             runs[-1] += piece
             size = len(piece.strip())
             nodes[node].chars += size
             nodes[node].link_chars += size if links else 0
+            plain += 0 if links else size
 
     def close(place: int) -> None:
         nonlocal node, links
-        for tag, own in reversed(within[place:]):
+        for tag, own, part in reversed(within[place:]):
             links -= tag == "a"
+            if part:
+                around.pop()
+                part.end, part.size = at, plain - part.before
+                if around:
+                    around[-1].article = max(around[-1].article, part.article, 0 if part.named else part.size)
             if own > 0 and tag == nodes[own].tag:
                 nodes[own].last = len(runs) - (not runs[-1])
         del within[place:]
@@ -120,14 +168,19 @@ def _tree(html: str, never: frozenset[str]) -> tuple[list[Node], list[str]]:
             nodes[node].link_tags += tag == "a" or links > 0
         if tag in _EMPTY:
             continue
-        if node >= 0 and _left_out(tag, token["attributes"], within, never):
+        part = _part(tag, token["attributes"], token.start(), plain) if node >= 0 else None
+        if node >= 0 and (_left_out(tag, token["attributes"], within, never) or part and part.named
+                          and tag not in ("article", "main") and wrappers is not None and part.at not in wrappers):
             node = -1
         elif node >= 0 and tag not in _INLINE:
             nodes.append(Node(node, tag, len(runs) - 1))
             nodes[node].children.append(len(nodes) - 1)
             node = len(nodes) - 1
         links += tag == "a"
-        within.append((tag, node))
+        if part:
+            parts.append(part)
+            around.append(part)
+        within.append((tag, node, part))
     text(len(html))
     close(0)
     nodes[0].last = len(runs)
@@ -137,7 +190,7 @@ def _tree(html: str, never: frozenset[str]) -> tuple[list[Node], list[str]]:
         above.tags += each.tags
         above.link_chars += each.link_chars
         above.link_tags += each.link_tags
-    return nodes, runs
+    return nodes, runs, parts
 
 
 def _density(node: Node, body: Node) -> float:
@@ -185,7 +238,9 @@ def _common(nodes: list[Node], found: list[int]) -> int:
 
 def main_text(html: str, never: frozenset[str] = _NEVER) -> str:
     """The text of a page's article: its blocks in order, separated by an empty line."""
-    nodes, runs = _tree(html, never)
+    nodes, runs, parts = _tree(html, never)
+    if any(part.named for part in parts):
+        nodes, runs, _ = _tree(html, never, _wrappers(parts, nodes[0].chars - nodes[0].link_chars))
     density = [_density(node, nodes[0]) for node in nodes]
     found, threshold = _gathered(nodes, density)
     k, article = found[0], 0

@@ -10,6 +10,7 @@ context is worked out once and looked up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ SAMPLE_TEXTS = 400
 #: Contexts of each length that the trees keep, the most frequent first.
 KEPT_CONTEXTS = 6_000
 UNDETERMINED = "und"
+#: Bits a byte of plain text takes. A text with a longer code is in none of the languages; short ones have some bits to spare.
+PLAIN_BITS = 8
+SPARE_BITS = 64
 
 
 @dataclass
@@ -112,12 +116,13 @@ def sample_texts(docs: DataFrame, training: Column, per_language: int = SAMPLE_T
     return {lang: frame["text"].tolist() for lang, frame in rows.groupby("lang")}
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", most_bits: float = math.inf) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` in place of the text.
 
     ``score`` is the posterior probability of the language among those
     learned. Texts that are null or hold no letter are undetermined, with
-    score 0, and so is every text if no language was learned. Upper and lower
+    score 0, and so is every text if no language was learned, and one whose
+    shortest code takes more than ``most_bits`` a byte. Upper and lower
     case count alike. Ties go to the first language by name.
     """
     known = docs.sparkSession.sparkContext.broadcast(trees)
@@ -131,8 +136,10 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> Da
                 bits = code_lengths(known.value, texts)
                 likely = np.exp2(-np.minimum(bits - bits.min(axis=1, keepdims=True), 1000))
                 lettered = np.array([any(map(str.isalpha, text)) for text in texts])
-                score = np.where(lettered, 1 / likely.sum(axis=1), 0)
-                language = np.where(lettered, np.array(known.value.languages, object)[bits.argmin(axis=1)], UNDETERMINED)
+                size = np.array([len(" ".join(text.lower().split()).encode("utf-8", "replace")) for text in texts])
+                told = lettered & (bits.min(axis=1) - SPARE_BITS <= np.maximum(size, 1) * most_bits)
+                score = np.where(told, 1 / likely.sum(axis=1), 0)
+                language = np.where(told, np.array(known.value.languages, object)[bits.argmin(axis=1)], UNDETERMINED)
             yield chunk[rest].assign(lang_pred=language, score=score)
 
     schema = docs.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema

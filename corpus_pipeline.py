@@ -30,9 +30,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def documents_of_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those that are empty or hold no letters go."""
+    """Documents in one of the languages learned from the labelled ones.
+
+    Those that are empty or hold no letters go, and those whose code is longer
+    than their plain bytes in every language, such as random characters. If no
+    document names its language, all that hold letters stay.
+    """
     trees = language_id.train(language_id.sample_texts(docs, F.lit(True)))
-    found = language_id.identify(docs.withColumn("read_text", F.col("text")), trees, "read_text")
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs.withColumn("read_text", F.col("text")), trees, "read_text", language_id.PLAIN_BITS)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

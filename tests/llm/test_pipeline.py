@@ -1,6 +1,10 @@
 """The corpus pipeline on stored tables, odd rows and empty tables included."""
 
+import random
+import string
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardflow.llm import set_join
@@ -41,3 +45,18 @@ def test_null_and_repeated_ids_lose_no_text(spark, ids):
                                  "doc_id long, lang string, source string, n_chars long, text string")
     kept = sorted(r.text for r in corpus_pipeline.distinct_documents(spark, docs, "").collect())
     assert len(kept) == 2 and kept[0] == texts[3] and kept[1] in texts[:3]
+
+
+def test_language_stage_drops_what_no_language_explains(spark, data_root):
+    docs = documents(spark, f"{data_root}/sf0.001").where("text rlike '[a-z]'")
+    letters = random.Random(1).choices(string.ascii_letters + string.digits, k=600)
+    #: Random characters made up for the test.
+    noise = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "lang": F.lit(None).cast("string"), "text": F.lit("".join(letters))})
+    kept = corpus_pipeline.documents_of_a_language(spark, docs.unionByName(noise.select(docs.columns)), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect())
+
+
+def test_lettered_documents_stay_if_none_names_its_language(spark):
+    #: Texts made up for the test.
+    docs = spark.createDataFrame([(1, None, "some text"), (2, None, "12 34"), (3, None, None), (4, None, "Ω")], "doc_id long, lang string, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.documents_of_a_language(spark, docs, "").collect()) == [1, 4]

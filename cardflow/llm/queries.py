@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import bpe, language_id, mixture, near_vectors, page_text, quality, set_join, text_likelihood, url_rules, vector_search
+from cardflow.llm import (
+    bpe, integer_kmeans, language_id, mixture, near_vectors, page_text, quality, repeated_lines, set_join, text_likelihood,
+    url_rules, vector_search, word_runs,
+)
 from cardflow.session import join_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -101,3 +104,31 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under models of the corpus; a fifth is held out from training."""
     docs = table(spark, data_dir, "documents")
     return text_likelihood.score_texts(docs.select("doc_id", fold(5, 1).alias("held_out"), "text"), other_folds(5, 1))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of 64 components on a grid of 1/1024, in eight clusters after ten rounds."""
+    grid = (table(spark, data_dir, "embeddings").where(near_vectors.finite("embedding") & (F.size("embedding") == 64))
+            .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")))
+    starts = grid.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256), "vector").limit(8).collect()
+    grouped = integer_kmeans.cluster(grid, [row["vector"] for row in starts], rounds=10)
+    return grouped.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                          F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated phrases in every document, with fingerprints of the runs and of the text without them."""
+    found = word_runs.collapse_runs(docs)
+    line = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    best = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.call_function("div", best["length"] * 1000, best["period"]).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(line, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document before and after those go that at least five documents share, and a fingerprint of the rest."""
+    kept = repeated_lines.drop_repeated_lines(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"), "most_docs")

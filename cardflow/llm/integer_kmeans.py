@@ -74,8 +74,10 @@ def _members(blocks: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.n
                                          ["cluster", "sums"])
 
     parts = blocks.mapInArrow(summed, "cluster int, sums array<long>")
-    rows = parts.groupBy("cluster").agg(F.array(*[F.sum(F.col("sums")[d]) for d in range(dimensions + 2)])).collect()
-    totals = np.array([sums for _, sums in sorted(rows)], np.int64)
+    rows = parts.groupBy("cluster").agg(F.array(*[F.sum(F.col("sums")[d]) for d in range(dimensions + 2)]).alias("sums")).collect()
+    totals = np.zeros((k, dimensions + 2), np.int64)
+    for row in rows:
+        totals[row["cluster"]] = row["sums"]
     return totals[:, 0], totals[:, 2:], totals[:, 1]
 
 

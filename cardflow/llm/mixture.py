@@ -24,8 +24,10 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 1_024
 BUCKET_DOCS = 20_000
-#: Slots that one row of the plan expands to.
+#: Slots that one row of the plan expands to, and rows that one task expands.
 RUN_SLOTS = 4_096
+TASK_RUNS = 32
+MAX_TASKS = 20_000
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]*"
 
@@ -96,13 +98,15 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = MAX
     """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     goals = stored(targets(sizes, weights, repeats))
-    shards = max(1, (goals.agg(F.sum("source_size")).first()[0] or 0) // (block_words * SHARD_BLOCKS))
+    blocks = (goals.agg(F.sum("source_size")).first()[0] or 0) // block_words
+    shards = max(1, blocks // SHARD_BLOCKS)
+    tasks = min(MAX_TASKS, blocks // (RUN_SLOTS * TASK_RUNS) + 1)
     known = (goals.where("source_size > 0")
              .withColumn("blocks", F.ceil(F.col("source_size") / block_words).cast("long"))
              .withColumn("wanted", F.least(F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"),
                                            F.col("blocks") * repeats))
              .where("wanted > 0"))
-    runs = known.withColumn("run", F.explode(F.expr(f"sequence(0L, (wanted - 1) div {RUN_SLOTS})"))).repartition("source", "run")
+    runs = known.withColumn("run", F.explode(F.expr(f"sequence(0L, (wanted - 1) div {RUN_SLOTS})"))).repartition(tasks, "source", "run")
     slots = (runs.withColumn("slot", F.explode(F.expr(f"sequence(run * {RUN_SLOTS}, least((run + 1) * {RUN_SLOTS}, wanted) - 1)")))
              .withColumn("repeat", F.expr("slot div blocks"))
              .select(F.col("source").alias("of"), "slot", "repeat",
@@ -112,7 +116,8 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = MAX
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
         .withColumn("from", F.greatest("start", F.col("block") * block_words))
         .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.col("from")))
-    spans = (slots.join(parts, F.col("of").eqNullSafe(F.col("source")) & (F.col("index") == F.col("block")))
+    # Spark estimates the slots from the few rows they expand from, and would broadcast them all.
+    spans = (slots.hint("merge").join(parts, F.col("of").eqNullSafe(F.col("source")) & (F.col("index") == F.col("block")))
              .select("shard", "slot", "repeat", "source", "start", (F.col("from") - F.col("start")).alias("first"), "words"))
     return spans, goals
 
@@ -129,7 +134,7 @@ def mixed_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spans, goals = mix(documents, **settings)
     taken = spans.groupBy(F.col("source").alias("of"), F.col("start").alias("at")).agg(F.sum("words").alias("taken"))
     goals = goals.withColumnRenamed("source", "goal")
-    return (documents.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0), "left")
+    return (documents.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0), "left")
             .join(goals, F.col("source").eqNullSafe(F.col("goal")))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
@@ -157,14 +162,14 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spans, _ = mix(documents, **settings)
     parts = F.sort_array(F.collect_list(F.struct("first", "words")))
     taken = spans.groupBy(F.col("source").alias("of"), F.col("start").alias("at"), "repeat").agg(parts.alias("parts"))
-    taken = (documents.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0))
+    taken = (documents.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0))
              .select(F.col("id").alias("taken_id"), "text_hash", "size", stretches("parts").alias("stretches")))
     texts = docs.withColumn("own_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "own_hash"])
     words = F.regexp_extract_all(text_col, F.lit(SPACE + WORD), F.lit(0))
     passages = F.transform("stretches", lambda s: F.regexp_replace(
         F.array_join(F.slice("spaced_words", s["first"].cast("int") + 1, s["words"].cast("int")), ""), "^" + SPACE, ""))
     whole = F.element_at("stretches", 1)["words"] == F.col("size")
-    return (texts.join(taken, F.col(id_col).eqNullSafe(F.col("taken_id")) & (F.col("own_hash") == F.col("text_hash")))
+    return (texts.join(taken.hint("merge"), F.col(id_col).eqNullSafe(F.col("taken_id")) & (F.col("own_hash") == F.col("text_hash")))
             .withColumn("spaced_words", F.when(~whole, words))
             .withColumn(text_col, F.explode(F.when(whole, F.array(text_col)).otherwise(passages)))
             .select(*docs.columns))

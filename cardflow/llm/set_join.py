@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: Characters of text per hash range: about two million shingles, so that one range fits a task.
 RANGE_CHARS = 12_000_000
+#: Different sets of a chunk, numbered in 16 bits.
+CHUNK_SETS = 65_536
 #: Different sets, and shingles in them, that one task compares with each other.
 BLOCK_SETS = 1_500
 BLOCK_SHINGLES = 3_000_000
@@ -100,9 +102,9 @@ def shingle_sets(texts: list[str], width: int = SHINGLE_WORDS) -> list[np.ndarra
     return sets
 
 
-def _packed(hashes: np.ndarray) -> bytes:
+def _packed(hashes: np.ndarray) -> np.ndarray:
     """The upper 48 bits of hashes, enough to tell the shingles of any two sets apart, in six bytes each."""
-    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:]
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -111,6 +113,12 @@ def _unpacked(data: bytes) -> np.ndarray:
     return hashes.view(np.uint64).ravel()
 
 
+def _cut(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Bytes of the stretches of ``values`` that begin at ``starts``."""
+    data, at = values.tobytes(), (starts * values[:1].nbytes).tolist()
+    return [data[a:b] for a, b in zip(at, [*at[1:], len(data)], strict=True)]
+
+
 def _digest(found: np.ndarray) -> bytes:
     return blake2b(found.tobytes(), digest_size=16).digest()
 
@@ -123,41 +131,42 @@ def _described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _dealt(frames: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
-    """Per chunk of texts: its different sets, and for each hash range the hashes that fall in it."""
-    part = TaskContext.get().partitionId() << 32
-    width = 2**64 // ranges + 1
-    for number, chunk in enumerate(text_chunks(frames)):
-        sets = {_digest(s): s for s in shingle_sets(chunk["text"].tolist()) if len(s)}
-        if not sets:
-            continue
-        bounds = np.array([min(k * width, 2**64 - 1) for k in range(1, ranges)], np.uint64)
-        cuts = np.array([[0, *np.searchsorted(s, bounds), len(s)] for s in sets.values()])
-        counts = np.diff(cuts, axis=1).astype(np.uint32)
-        rows = [(part + number, -1 - part - number, np.array([len(s) for s in sets.values()], np.uint32).tobytes(),
-                 b"".join(sets), b"")]
-        held = list(sets.values())
-        for k in np.flatnonzero(counts.any(axis=0)):
-            hashes = np.concatenate([s[a:b] for s, a, b in zip(held, cuts[:, k], cuts[:, k + 1], strict=True)])
-            rows.append((part + number, int(k), counts[:, k].tobytes(), _packed(hashes), b""))
-        yield pd.DataFrame(rows, columns=["chunk", "range", "counts", "hashes", "uses"])
+    """Per chunk of different sets: their sizes, and for each hash range the hashes that fall in it with the sets that hold them.
+
+    One sort deals the hashes to the ranges, and ranges without hashes have no
+    row, so a text costs the same however many ranges there are.
+    """
+    chunk = TaskContext.get().partitionId() << 32
+    width = np.uint64(min(2**64 // ranges + 1, 2**64 - 1))
+    for texts in text_chunks(frames):
+        found = {_digest(s): s for s in shingle_sets(texts["text"].tolist()) if len(s)}
+        for first in range(0, len(found), CHUNK_SETS):
+            digests, sets = list(found)[first : first + CHUNK_SETS], list(found.values())[first : first + CHUNK_SETS]
+            sizes = np.array([len(s) for s in sets], np.uint32)
+            hashes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
+            place = (hashes // width).astype(np.uint32)
+            order = np.argsort(place, kind="stable")
+            held, starts = np.unique(place[order], return_index=True)
+            rows = [(chunk, -1 - chunk, sizes.tobytes(), b"".join(digests), b"")]
+            rows += zip([chunk] * len(held), held.tolist(), _cut(owners[order], starts), _cut(_packed(hashes[order]), starts),
+                        [b""] * len(held), strict=True)
+            yield pd.DataFrame(rows, columns=["chunk", "range", "owners", "hashes", "uses"])
+            chunk += 1
 
 
 def _shared(frame: pd.DataFrame) -> pd.DataFrame:
     """Keep the hashes of a range that several sets hold, with how many do."""
     if frame["range"].iat[0] < 0:
         return frame
-    hashes = [_unpacked(x) for x in frame["hashes"]]
-    _, place, uses = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    starts = np.cumsum([0, *(len(x) // 2 for x in frame["owners"])])[:-1]
+    hashes = _unpacked(b"".join(frame["hashes"]))
+    _, place, uses = np.unique(hashes, return_inverse=True, return_counts=True)
     uses = np.minimum(uses, 65_535)[place].astype(np.uint16)
-    rows, first = [], 0
-    for chunk, number, counts, own in zip(frame["chunk"], frame["range"], frame["counts"], hashes, strict=True):
-        used = uses[first : first + len(own)]
-        first += len(own)
-        counts = np.frombuffer(counts, np.uint32)
-        owner = np.repeat(np.arange(len(counts)), counts)[used > 1]
-        rows.append((chunk, number, np.bincount(owner, minlength=len(counts)).astype(np.uint32).tobytes(),
-                     _packed(own[used > 1]), used[used > 1].tobytes()))
-    return pd.DataFrame(rows, columns=frame.columns)
+    kept = uses > 1
+    starts = np.concatenate([[0], np.cumsum(kept)])[starts]
+    owners = np.frombuffer(b"".join(frame["owners"]), np.uint16)
+    found = frame.assign(owners=_cut(owners[kept], starts), hashes=_cut(_packed(hashes[kept]), starts), uses=_cut(uses[kept], starts))
+    return found[found["uses"].str.len() > 0]
 
 
 def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -168,13 +177,12 @@ def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _survivors(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Sets of a chunk that share enough shingles to link, each shingle list rarest first."""
     about = frame["range"] < 0
-    sizes = np.frombuffer(frame.loc[about, "counts"].iat[0], np.uint32).astype(np.int64)
+    sizes = np.frombuffer(frame.loc[about, "owners"].iat[0], np.uint32).astype(np.int64)
     digests = frame.loc[about, "hashes"].iat[0]
     rest = frame[~about]
-    counts = [np.frombuffer(x, np.uint32) for x in rest["counts"]]
     rows = []
-    if counts:
-        owner = np.concatenate([np.repeat(np.arange(len(sizes)), c) for c in counts])
+    if len(rest):
+        owner = np.frombuffer(b"".join(rest["owners"]), np.uint16)
         hashes = _unpacked(b"".join(rest["hashes"]))
         uses = np.frombuffer(b"".join(rest["uses"]), np.uint16)
         found = np.bincount(owner, minlength=len(sizes))
@@ -182,7 +190,7 @@ def _survivors(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
         owner, hashes, uses = owner[held], hashes[held], uses[held]
         order = np.lexsort((hashes, uses, owner))
         hashes, ends = hashes[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))
-        rows = [(digests[16 * k : 16 * k + 16], int(sizes[k]), _packed(hashes[ends[k] : ends[k + 1]]))
+        rows = [(digests[16 * k : 16 * k + 16], int(sizes[k]), _packed(hashes[ends[k] : ends[k + 1]]).tobytes())
                 for k in np.flatnonzero(np.diff(ends))]
     return pd.DataFrame(rows, columns=["digest", "size", "shared"])
 
@@ -269,7 +277,7 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ranges = max(1, -(-chars // RANGE_CHARS))
 
     rows = texts.mapInPandas(_described, f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, digest binary")
-    packed = "chunk long, range long, counts binary, hashes binary, uses binary"
+    packed = "chunk long, range long, owners binary, hashes binary, uses binary"
     sets = stored(
         texts.select("text").mapInPandas(lambda frames: _dealt(frames, ranges), packed)
         .groupBy("range").applyInPandas(_shared, packed)

@@ -1,8 +1,10 @@
 """Similar documents against a comparison of all pairs of plain Python sets."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardflow.llm import set_join
@@ -85,3 +87,15 @@ def test_real_texts(spark, data_root):
 def test_no_documents(spark):
     found = set_join.similar_sets(spark.createDataFrame([], SCHEMA))
     assert found.columns == ["doc_id", "n_shingles", "component_id"] and found.count() == 0
+
+
+def test_dealing_hashes_grows_with_the_text_and_not_with_the_ranges(monkeypatch):
+    monkeypatch.setattr(set_join.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    texts = pd.DataFrame({"text": [" ".join(f"word{k * n}" for n in range(300)) for k in range(1, 60)]})
+    sizes = []
+    for ranges in (1, 43, 25_000):
+        dealt = pd.concat(list(set_join._dealt(iter([texts]), ranges)))
+        hashes = dealt[dealt["range"] >= 0]
+        assert hashes["hashes"].str.len().sum() == 3 * hashes["owners"].str.len().sum() > 0
+        sizes.append(hashes["hashes"].str.len().sum() + hashes["owners"].str.len().sum())
+    assert len(set(sizes)) == 1

@@ -64,7 +64,7 @@ class Units:
         """Units of texts given as words, each text closed by its end, and the number up to each end."""
         word, first = self.word, self.first
         found = [word.get(w) or first.get((w + b"  ")[:3], 0) if w else self.end for text in texts for w in (*text, b"")]
-        return np.array(found, np.int64), np.cumsum([len(text) + 1 for text in texts])
+        return np.array(found, np.int64), np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
 
 
 def windows(units: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

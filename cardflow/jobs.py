@@ -12,21 +12,22 @@ Fixed run parameters of the transaction pipeline are module constants.
 from __future__ import annotations
 
 import hashlib
-import os
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.encode import with_row_hash
-from cardflow.operators import audit, cleanse, diff, maintenance, reconcile as rc, reports, summaries
+from cardflow.operators import audit, cleanse, diff, history, maintenance, purchases, reconcile as rc, reports, summaries
 from cardflow.plans import batches as batch_plan
 from cardflow.plans.batches import batch_ids, merge_batches
 from cardflow.plans.dashboard import dashboard_refresh
 from cardflow.plans.lakehouse import BRONZE_TABLE, RESULTS_TABLE, Lakehouse
 from cardflow.plans.merge import MonthlyGold, SilverMerge
+from cardflow.plans.upkeep import run_upkeep
 from cardflow.schemas import BRONZE, RESULTS
-from cardflow.session import run_dir, shared_dir
+from cardflow.session import join_path, run_dir, shared_dir
 from cardflow.sources import inputs
 from cardflow.sources import landing
 
@@ -37,6 +38,7 @@ RECON_PIPELINE = "txn_recon"
 RECON_BATCH = "ALL"
 RECON_EXECUTOR = "svc_recon_01"
 SNAPSHOT_TIME = datetime(2024, 1, 1, tzinfo=timezone.utc)
+MODEL_TIME = datetime(2024, 1, 1, tzinfo=timezone.utc)
 MAINTENANCE_NOW = datetime(2024, 7, 1, tzinfo=timezone.utc)
 SAMPLE_SIZE = 10
 
@@ -67,22 +69,20 @@ class Layers:
         return out
 
 
-def _signature(data_dir: str) -> str:
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+def _signature(spark: SparkSession, data_dir: str) -> str:
+    """Tells the state of the input tables apart by the size and time of their files."""
+    parts = [data_dir]
     for name in ("card_txns", "landing_files"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            parts.append(f"{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(name)
+        path = spark._jvm.org.apache.hadoop.fs.Path(join_path(data_dir, f"{name}.parquet"))
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        parts += sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()
 
 
 def layers(spark: SparkSession, data_dir: str) -> Layers:
     """The stored layers for ``data_dir``, built on first use in this application."""
     shared_dir(spark)
-    key = (spark.conf.get("spark.app.id", None) or id(spark), _signature(data_dir))
+    key = (spark.conf.get("spark.app.id", None) or id(spark), _signature(spark, data_dir))
     if key not in _LAYERS:
         _LAYERS[key] = Layers(spark, data_dir)
     return _LAYERS[key]
@@ -179,6 +179,42 @@ def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_hash(_bronze(spark, data_dir))
 
 
+def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each transaction as later loads corrected it."""
+    lay = layers(spark, data_dir)
+    return lay.lake.store.write(history.transaction_versions(lay.bronze), "silver", "transaction_versions")
+
+
+def monthly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each load batch revised the monthly totals reported before it."""
+    return history.monthly_revisions(_bronze(spark, data_dir), AS_OF)
+
+
+def card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the card of each cleaned transaction did just before."""
+    return purchases.card_activity(_silver(spark, data_dir))
+
+
+def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a fraud model on the transactions before MODEL_TIME, and score all later ones with the stored model.
+
+    Prints the share of pairs of a fraud and another transaction that the scores rank correctly.
+    """
+    from cardflow.operators import fraud_model
+
+    silver = _silver(spark, data_dir)
+    path = join_path(run_dir(spark, "fraud_scoring"), "model")
+    fraud_model.train(silver, MODEL_TIME).write().save(path)
+    scores = fraud_model.score(silver, PipelineModel.load(path), MODEL_TIME)
+    print(f"fraud scores rank {fraud_model.share_ranked(scores, silver):.1%} of pairs correctly")
+    return scores
+
+
+def double_counted_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that the cleaned layer holds under several transaction keys."""
+    return purchases.double_counted_purchases(_silver(spark, data_dir))
+
+
 # Landing ---------------------------------------------------------------------
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,14 +440,8 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan compaction per partition and store the inventory with the new versions."""
-    inv = _inventory(spark, data_dir)
-    plan = maintenance.compaction_plan(inv)
-    lake = _fresh_lake(spark, "compact_table")
-    stored_plan = lake.store.write(plan, "maintenance", "compaction_plan")
-    lake.store.write(maintenance.apply_compaction(inv, stored_plan, MAINTENANCE_NOW),
-                     "maintenance", "table_files")
-    return stored_plan
+    """Which small files of the listed tables to rewrite, per partition, into how many."""
+    return maintenance.compaction_plan(_inventory(spark, data_dir))
 
 
 def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,11 +457,18 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.apply_retention(_inventory(spark, data_dir), MAINTENANCE_NOW)
+    """List the superseded files past the retention period; those that this run's storage holds are deleted."""
+    expired = maintenance.apply_retention(_inventory(spark, data_dir), MAINTENANCE_NOW)
+    layers(spark, data_dir).lake.store.delete_listed(expired)
+    return expired
 
 
 def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.maintenance_run(_inventory(spark, data_dir), MAINTENANCE_NOW)
+    """Scheduled upkeep of the stored layers: compact, delete expired files, profile what is left."""
+    lake = _fresh_lake(spark, "table_maintenance")
+    lake.ingest_bronze(_txns(spark, data_dir), _manifest(spark, data_dir))
+    lake.refresh_gold(lake.build_silver(AS_OF), names=["monthly_summary"])
+    return run_upkeep(lake, datetime.now(timezone.utc))
 
 
 # Scheduled runs ------------------------------------------------------------------
@@ -457,6 +494,18 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                 datetime.now(timezone.utc), RECON_PIPELINE, RECON_EXECUTOR)
 
 
+def withdraw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the largest load batch back out of all stored layers and return the cleaned layer without it."""
+    lake = _fresh_lake(spark, "withdraw_batch")
+    bronze = lake.ingest_bronze(_txns(spark, data_dir), _manifest(spark, data_dir))
+    merge = SilverMerge(spark, lake.store, AS_OF)
+    merge.bootstrap(bronze)
+    batch_plan.load_gold(spark, lake, merge)
+    sizes = bronze.where("batch_id is not null").groupBy("batch_id").count()
+    largest = sizes.orderBy(F.desc("count"), F.desc("batch_id")).first()
+    return batch_plan.withdraw_batch(spark, lake, largest["batch_id"], AS_OF) if largest else merge.silver()
+
+
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store every dashboard tile; list tiles with their row counts."""
     lay = layers(spark, data_dir)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardflow.functions.money import percent_2dp
 from cardflow.functions.timeparse import parse_utc_timestamp, utc_date
 from cardflow.session import shared_dir
-from cardflow.sources.broadcast import bounded_broadcast
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     prev = per_batch.select("batch_id", F.lag("_landed").over(ordered).alias("_prev_landed")).checkpoint()
     ts = parse_utc_timestamp(F.col("trans_date_trans_time"))
     late = ts < F.col("_prev_landed")
-    rows = batched.join(bounded_broadcast(prev), "batch_id").select("batch_id", ts.alias("_ts"), late.alias("_late"))
+    rows = batched.join(prev, "batch_id").select("batch_id", ts.alias("_ts"), late.alias("_late"))
     agg = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_late")).alias("late_rows"),

@@ -68,49 +68,6 @@ def compaction_plan(inventory: DataFrame, target_bytes: int = TARGET_BYTES) -> D
             .withColumn("files_after", planned))
 
 
-def apply_compaction(inventory: DataFrame, plan: DataFrame, now: datetime | str,
-                     target_bytes: int = TARGET_BYTES) -> DataFrame:
-    """The inventory after the planned rewrites, recorded as one new version per table.
-
-    Small live files of each planned partition are marked removed by the new
-    version; ``files_after`` new files carry their bytes and rows, split
-    evenly. Other files are unchanged.
-    """
-    files = distinct_files(inventory)
-    version = files.groupBy("table_name").agg(
-        (F.greatest(F.max("added_version"), F.coalesce(F.max("removed_version"), F.lit(-1))) + 1)
-        .alias("_new_version"))
-    keys = plan.select(F.col("table_name").alias("_pt"), F.col("partition_value").alias("_pp"),
-                       F.lit(True).alias("_planned"))
-    ts = F.lit(now).cast("timestamp")
-    marked = (files.join(keys, on=[F.col("table_name") == F.col("_pt"),
-                                   F.col("partition_value").eqNullSafe(F.col("_pp"))], how="left")
-              .drop("_pt", "_pp")
-              .join(version, "table_name"))
-    rewritten = F.coalesce(F.col("_planned"), F.lit(False)) & _live() & \
-        (F.col("size_bytes") < F.lit(target_bytes))
-    kept = marked.select(
-        "file_path", "table_name", "partition_value", "added_version", "added_at",
-        F.when(rewritten, F.col("_new_version")).otherwise(F.col("removed_version")).alias("removed_version"),
-        F.when(rewritten, ts).otherwise(F.col("removed_at")).alias("removed_at"),
-        "size_bytes", "n_rows", "operation")
-    new = (plan.join(version, "table_name")
-           .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("files_after")))))
-    n = F.col("files_after")
-    share = lambda total: (F.floor(total / n) + F.when(F.col("_i") <= total % n, 1).otherwise(0)).cast("long")
-    added = new.select(
-        F.format_string("%s/%spart-optimized-v%d-%05d.parquet", F.col("table_name"),
-                        F.coalesce(F.concat(F.col("partition_value"), F.lit("/")), F.lit("")),
-                        F.col("_new_version"), F.col("_i")).alias("file_path"),
-        "table_name", "partition_value", F.col("_new_version").alias("added_version"),
-        ts.alias("added_at"), F.lit(None).cast("long").alias("removed_version"),
-        F.lit(None).cast("timestamp").alias("removed_at"),
-        share(F.col("bytes_before")).alias("size_bytes"),
-        F.when(F.col("rows_before").isNotNull(), share(F.col("rows_before"))).alias("n_rows"),
-        F.lit("OPTIMIZE").alias("operation"))
-    return kept.unionByName(added)
-
-
 def snapshot_history(inventory: DataFrame) -> DataFrame:
     """Per (table, version): commit time, operation, files and rows added, files removed."""
     files = distinct_files(inventory)
@@ -141,29 +98,6 @@ def apply_retention(inventory: DataFrame, now: datetime | str,
             .select("file_path", "table_name", "removed_version", "removed_at", "size_bytes"))
 
 
-def maintenance_run(inventory: DataFrame, now: datetime | str,
-                    target_bytes: int = TARGET_BYTES, hours: int = RETENTION_HOURS) -> DataFrame:
-    """Compact, then apply retention, then profile again: one summary row per table."""
-    plan = compaction_plan(inventory, target_bytes)
-    after = apply_compaction(inventory, plan, now, target_bytes)
-    expired = apply_retention(after, now, hours).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("files_expired"), F.sum("size_bytes").alias("bytes_expired"))
-    compacted = plan.groupBy("table_name").agg(
-        F.sum("files_before").alias("files_compacted"), F.sum("files_after").alias("files_written"))
-    before = file_profile(inventory).select(
-        "table_name", F.col("live_files").alias("live_files_before"))
-    profile = file_profile(after)
-    return (profile.join(before, "table_name", "left").join(compacted, "table_name", "left")
-            .join(expired, "table_name", "left")
-            .select("table_name", "live_files_before", "live_files", "live_bytes", "live_rows",
-                    "avg_rows_per_file", "empty_files",
-                    F.coalesce("files_compacted", F.lit(0).cast("long")).alias("files_compacted"),
-                    F.coalesce("files_written", F.lit(0).cast("long")).alias("files_written"),
-                    F.coalesce("files_expired", F.lit(0).cast("long")).alias("files_expired"),
-                    F.coalesce("bytes_expired", F.lit(0).cast("long")).alias("bytes_expired"))
-            .orderBy("table_name"))
-
-
 def stored_file_sizes(df: DataFrame) -> DataFrame:
     """Per data file of a file-based table: its path, size and row count."""
     return df.select(F.col("_metadata.file_path").alias("file_path"),

@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from cardflow.operators.cleanse import build_silver
 from cardflow.operators.summaries import GOLD_TABLES
 from cardflow.schemas import BRONZE, SILVER
+from cardflow.sources.csv_files import BAD_RECORD, read_csv
 from cardflow.sources.landing import bronze_ingest
 from cardflow.sources.storage import TableStore
 
 BRONZE_TABLE = ("bronze", "transactions")
 SILVER_TABLE = ("silver", "transactions")
 RESULTS_TABLE = ("recon", "reconciliation_results")
-#: ``source_file`` of the row that stands for the partition of files without a batch.
+QUARANTINE_TABLE = ("bronze", "quarantine")
+#: ``source_file`` of the row that keeps a batch's partition from being left as it was when no other rows remain.
 MARKER = "(no file)"
 
 
@@ -50,17 +52,67 @@ class Lakehouse:
 
         Rows of files without a batch are loaded with every call. They replace
         each other as a whole, so a file that has been assigned to a batch
-        since leaves them, and is stored once. A marker row keeps their partition from
-        being left as it was when none remain.
+        since leaves them; that batch is then loaded as well.
         """
         bronze = bronze_ingest(txns, manifest)
         replace = batches is not None
         if replace:
-            bronze = bronze.filter(F.col("batch_id").isin([b for b in batches if b is not None]) | F.col("batch_id").isNull())
-            marker = {f.name: MARKER if f.name == "source_file" else None for f in BRONZE.fields}
-            bronze = bronze.unionByName(self.spark.createDataFrame([tuple(marker.values())], BRONZE))
-        self.store.write(bronze.hint("rebalance", "batch_id"), *BRONZE_TABLE,
-                         partition_by=("batch_id",), replace_partitions=replace)
+            wanted = {b for b in batches if b is not None} | self._newly_assigned(manifest)
+            bronze = bronze.filter(F.col("batch_id").isin(list(wanted)) | F.col("batch_id").isNull())
+            bronze = bronze.unionByName(self._markers([*wanted, None]))
+        self._write_bronze(bronze, replace)
+        return self.bronze()
+
+    def _newly_assigned(self, manifest: DataFrame) -> set[str]:
+        """Batches of files whose stored rows have no batch yet."""
+        if not self.store.exists(*BRONZE_TABLE):
+            return set()
+        waiting = self.bronze().where("batch_id is null").select("source_file").distinct()
+        assigned = manifest.where("batch_id is not null").join(waiting, "source_file", "left_semi")
+        return {row[0] for row in assigned.select("batch_id").distinct().collect()}
+
+    def _markers(self, batches: Iterable[str | None]) -> DataFrame:
+        """A row for each batch that stands for its partition; readers skip it."""
+        names = {"source_file": MARKER}
+        return self.spark.createDataFrame(
+            [tuple((names | {"batch_id": b}).get(f.name) for f in BRONZE.fields) for b in batches], BRONZE)
+
+    def _write_bronze(self, rows: DataFrame, replace: bool) -> None:
+        self.store.write(rows.hint("rebalance", "batch_id"), *BRONZE_TABLE, partition_by=("batch_id",), replace_partitions=replace)
+
+    def load_csv(self, path: str, manifest: DataFrame) -> DataFrame:
+        """Load the CSV files below ``path`` into the raw layer; records that don't fit go to the quarantine.
+
+        The rows of each file replace those that an earlier load of it left in
+        either table. Files are parsed once and staged. Returns the raw layer.
+        """
+        landed = self.store.write(read_csv(self.spark, path), "staging", "landed_csv")
+        files = landed.select("source_file").distinct()
+        bad = landed.where(F.col(BAD_RECORD).isNotNull()).select("source_file", BAD_RECORD)
+        if self.store.exists(*QUARANTINE_TABLE):
+            bad = bad.unionByName(self.quarantine().join(files, "source_file", "left_anti"))
+        self.store.write(bad, *QUARANTINE_TABLE)
+
+        rows = bronze_ingest(landed.where(F.col(BAD_RECORD).isNull()), manifest)
+        replace = self.store.exists(*BRONZE_TABLE)
+        if replace:
+            stored = self.bronze()
+            held = stored.join(files, "source_file", "left_semi").select("batch_id").unionByName(rows.select("batch_id"))
+            touched = [row[0] for row in held.distinct().collect()]
+            same = F.col("batch_id").isin([b for b in touched if b is not None])
+            same = same | F.col("batch_id").isNull() if None in touched else same
+            rows = rows.unionByName(stored.where(same).join(files, "source_file", "left_anti").select(*BRONZE.names))
+            rows = self.store.write(rows.unionByName(self._markers(touched)), "staging", "bronze")
+        self._write_bronze(rows, replace)
+        return self.bronze()
+
+    def quarantine(self) -> DataFrame:
+        """Landed records that did not fit, whole, with the file each came in."""
+        return self.store.read(*QUARANTINE_TABLE)
+
+    def remove_batch(self, batch_id: str) -> DataFrame:
+        """Take a batch's rows out of the raw layer."""
+        self._write_bronze(self._markers([batch_id]), True)
         return self.bronze()
 
     def bronze(self) -> DataFrame:

@@ -3,8 +3,8 @@
 Each transaction row gets its file lineage from the landing manifest:
 ``ingestion_timestamp`` is the file's ``landed_at``, ``load_date`` its UTC
 date and ``batch_id`` its load batch. Rows of files missing from the
-manifest are kept with null lineage. The manifest has one row per file, so
-it is broadcast behind a row bound; a hot file then costs no shuffle skew.
+manifest are kept with null lineage. The manifest has one row per file;
+Spark broadcasts it while it is small, and splits hot files in a sorted join beyond that.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.timeparse import utc_date
 from cardflow.schemas import BRONZE_COLUMNS, TXN_COLUMNS
-from cardflow.sources.broadcast import bounded_broadcast
 
 
 def lineage_of(manifest: DataFrame) -> DataFrame:
@@ -29,8 +28,7 @@ def lineage_of(manifest: DataFrame) -> DataFrame:
 
 def add_lineage(txns: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every transaction row with its file lineage; unlisted files give nulls."""
-    lineage = bounded_broadcast(lineage_of(manifest))
-    joined = txns.join(lineage, on="source_file", how="left")
+    joined = txns.join(lineage_of(manifest), on="source_file", how="left")
     return joined.select(*BRONZE_COLUMNS)
 
 

@@ -13,13 +13,25 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.encode import fingerprint_sum, row_hash_column
 from cardflow.session import join_path
 
+TARGET_BYTES = 134_217_728
+
+
+def table_digest(df: DataFrame) -> DataFrame:
+    """Number of rows and order-independent fingerprint of a table."""
+    hashed = df.select(row_hash_column(df).alias("hash"))
+    return hashed.agg(F.count("*").alias("row_count"), fingerprint_sum(F.col("hash")).alias("fingerprint"))
+
 
 class TableStore:
     """Stored layer tables under one root folder."""
@@ -29,25 +41,39 @@ class TableStore:
         self.root = root.rstrip("/")
         self._schemas: dict[tuple[str, str], T.StructType] = {}
         self._partitions: dict[tuple[str, str], tuple[str, ...]] = {}
+        #: Versions that this object wrote, by table; only these are ever deleted.
+        self._made: dict[tuple[str, str], set[str]] = {}
+
+    def _found(self, pattern: str) -> list:
+        """Status of the files and folders below the root that match ``pattern``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(join_path(self.root, pattern))
+        return list(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or [])
 
-    def _versions(self, layer: str, name: str) -> list[str]:
-        """Complete versions of a table, oldest first."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        base = hadoop.Path(join_path(self.root, layer, name))
-        files = base.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = files.globStatus(hadoop.Path(base, "v*/_SUCCESS")) or []
-        return sorted(f.getPath().getParent().getName() for f in found)
+    def _versions(self, layer: str, name: str) -> dict[str, datetime]:
+        """Complete versions of a table with the time each was finished, oldest first."""
+        found = {f.getPath().getParent().getName(): datetime.fromtimestamp(f.getModificationTime() / 1000, timezone.utc)
+                 for f in self._found(f"{layer}/{name}/v*/_SUCCESS")}
+        return dict(sorted(found.items()))
 
     def path(self, layer: str, name: str) -> str:
         """Folder of the newest complete version of a table."""
-        return join_path(self.root, layer, name, *self._versions(layer, name)[-1:])
+        return join_path(self.root, layer, name, *list(self._versions(layer, name))[-1:])
 
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = (), replace_partitions: bool = False,
               mode: str = "overwrite") -> DataFrame:
-        """Store ``df``; replace the whole table, or only the partitions it holds."""
-        versions = self._versions(layer, name)
+        """Store ``df``; replace the whole table, or only the partitions it holds.
+
+        Replacing partitions of a table whose files are not laid out by them,
+        as after compaction, writes it whole once, with the other rows it holds.
+        """
+        versions = list(self._versions(layer, name))
         replace_partitions = replace_partitions and bool(versions)
+        if replace_partitions and not self._found(f"{layer}/{name}/{versions[-1]}/{partition_by[0]}=*"):
+            stored, held = self.read(layer, name, df.schema), df.select(*partition_by).distinct().alias("held")
+            same = [stored[c].eqNullSafe(F.col(f"held.{c}")) for c in partition_by]
+            df = df.unionByName(stored.join(held, reduce(Column.__and__, same), "left_anti"))
+            replace_partitions = False
         if mode == "overwrite" and not replace_partitions or not versions:
             number = int(versions[-1][1:7]) + 1 if versions else 0
             versions.append(f"v{number:06d}-{uuid.uuid4().hex[:8]}")
@@ -57,10 +83,72 @@ class TableStore:
             writer = writer.option("partitionOverwriteMode",
                                    "dynamic" if replace_partitions else "static")
         writer.save(join_path(self.root, layer, name, versions[-1]))
+        if not replace_partitions and mode == "overwrite":
+            self._made.setdefault((layer, name), set()).add(versions[-1])
         self._schemas[(layer, name)] = df.schema
         self._partitions[(layer, name)] = tuple(partition_by)
         return self.read(layer, name, df.schema)
 
+    def compact(self, layer: str, name: str, schema: T.StructType | None = None, target_bytes: int = TARGET_BYTES) -> dict:
+        """Rewrite a table as few files of about ``target_bytes``, in a version of its own.
+
+        Readers of the replaced version go on with its files. The new version
+        is taken back, and an error raised, unless it holds the same rows.
+        Returns files, rows and fingerprint before and after.
+        """
+        def state(table: DataFrame) -> dict:
+            return {"files": len(table.inputFiles()), **table_digest(table).first().asDict()}
+
+        stored = self.read(layer, name, schema)
+        before = state(stored)
+        size = self.files(layer, name, [self.path(layer, name)]).agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
+        number = max(1, min(-(-size // target_bytes), before["files"] - 1))
+        after = state(self.write(stored.repartition(number), layer, name))
+        if (after["row_count"], after["fingerprint"]) != (before["row_count"], before["fingerprint"]):
+            self._delete(self.path(layer, name))
+            raise RuntimeError(f"compacting {layer}.{name} changed its rows")
+        return {f"{what}_{when}": found[what] for what in before for when, found in (("before", before), ("after", after))}
+
+    def files(self, layer: str, name: str, folders: list[str] | None = None) -> DataFrame:
+        """Data files of a table, those of replaced versions included, as an inventory like ``table_files``.
+
+        Versions count from 0; a file is removed when a newer version is complete.
+        """
+        versions = self._versions(layer, name)
+        times = list(versions.values())
+        about = self.spark.createDataFrame(
+            [(v, k, times[k], k + 1 if v != list(versions)[-1] else None, times[k + 1] if v != list(versions)[-1] else None)
+             for k, v in enumerate(versions)],
+            "version string, added_version long, added_at timestamp, removed_version long, removed_at timestamp")
+        found = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+                 .load(folders or [join_path(self.root, layer, name)]).select("path", "length"))
+        inside = F.regexp_extract("path", r"/(v\d{6}-[0-9a-f]{8})/(?:(.*)/)?[^/]*$", 2)
+        return found.withColumn("version", F.regexp_extract("path", r"/(v\d{6}-[0-9a-f]{8})/", 1)).join(F.broadcast(about), "version").select(
+            F.col("path").alias("file_path"), F.lit(f"{layer}.{name}").alias("table_name"), F.nullif(inside, F.lit("")).alias("partition_value"),
+            "added_version", "added_at", "removed_version", "removed_at", F.col("length").alias("size_bytes"),
+            F.lit(None).cast("long").alias("n_rows"), F.lit("WRITE").alias("operation"))
+
+    def _delete(self, path: str) -> None:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+    def delete_listed(self, files: DataFrame) -> int:
+        """Delete the files listed by ``file_path`` that this object wrote and has replaced since; returns their number.
+
+        All others are passed over: live files, those of earlier runs, which
+        the owner of the storage removes, and files that are not here.
+        """
+        folders = [join_path(self.root, *table, version) for table, made in self._made.items()
+                   for version in list(self._versions(*table))[:-1] if version in made]
+        if not folders:
+            return 0
+        held = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+                .load(folders).select("path"))
+        gone = [row.path for row in held.join(files.select(F.col("file_path").alias("path")), "path", "left_semi").collect()]
+        for path in gone:
+            self._delete(path)
+        return len(gone)
+
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table, columns in ``schema`` order when it is given.
 

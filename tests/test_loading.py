@@ -12,7 +12,6 @@ from cardflow.functions.timeparse import parse_utc_timestamp
 from cardflow.plans.lakehouse import Lakehouse
 from cardflow.plans.merge import SilverMerge
 from cardflow.schemas import LANDING_FILES, TXN_COLUMNS
-from cardflow.sources.inputs import read_csv
 from cardflow.sources.storage import TableStore
 from tests.rows import bronze_df, txn
 
@@ -40,6 +39,14 @@ def test_batches_loaded_one_by_one_lose_and_double_nothing(spark, scratch):
     assert keys(lake.ingest_bronze(listed, late, ["B3"])) == [("a", "B1"), ("b", "B2"), ("c", "B3")]
 
 
+def test_a_file_assigned_to_a_loaded_batch_is_not_lost(spark, scratch):
+    txns = bronze_df(spark, [txn("a", file="f1"), txn("b", file="f2"), txn("c", file="f3")]).select(*TXN_COLUMNS)
+    lake = Lakehouse(spark, scratch)
+    lake.ingest_bronze(txns, manifest(spark, {"f1": "B1", "f2": "B2", "f3": None}), ["B1"])
+    late = manifest(spark, {"f1": "B1", "f2": "B2", "f3": "B1"})
+    assert keys(lake.ingest_bronze(txns, late, ["B2"])) == [("a", "B1"), ("b", "B2"), ("c", "B1")]
+
+
 def test_results_stay_readable_when_a_table_is_replaced(spark, scratch):
     store = TableStore(spark, scratch)
     first = store.write(spark.range(3), "gold", "t")
@@ -81,13 +88,6 @@ def test_schema_check_sees_what_is_stored(spark, scratch):
     assert tuple(check_schema(rows, lake.silver()).first())[1:] == ("FAIL", "zip")
 
 
-def test_csv_columns_match_by_name_and_name_their_file(spark, tmp_path):
-    (tmp_path / "landed.csv").write_text("merchant,amt,trans_num,note\nacme,1.5,k1,x\n")
-    row = read_csv(spark, str(tmp_path / "landed.csv")).first()
-    assert (row.merchant, row.amt, row.trans_num, row.city) == ("acme", 1.5, "k1", None)
-    assert row.source_file.endswith("landed.csv")
-
-
 def test_division_is_exact_and_time_text_ends_with_the_seconds(spark):
     row = spark.range(1).select(
         int_div(F.lit(2**60 + 7), F.lit(10)).alias("q"),

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from cardflow import jobs
 from cardflow.operators import diff, maintenance
-from cardflow.schemas import TABLE_FILES
+from cardflow.plans import upkeep
+from cardflow.plans.lakehouse import BRONZE_TABLE, Lakehouse
+from cardflow.schemas import LANDING_FILES, TABLE_FILES, TXN_COLUMNS
+from tests.rows import bronze_df, txn
 
 UTC = timezone.utc
 NOW = datetime(2024, 7, 1, tzinfo=UTC)
@@ -38,21 +41,13 @@ def test_profile_counts_copies_once(spark):
     assert (r.live_files, r.live_bytes, r.live_rows, r.avg_rows_per_file, r.empty_files) == (3, 3 * MB, 6, 3.0, 1)
 
 
-def test_compaction_plan_and_new_version(spark):
+def test_compaction_plan(spark):
     inv = inventory(spark, [f(f"p{i}", part="d=1", size=10 * MB, rows=100) for i in range(5)]
                     + [f("big", part="d=1", size=200 * MB)] + [f("lone", part="d=2")])
     plan = maintenance.compaction_plan(inv)
     rows = plan.collect()
     assert [(r.partition_value, r.files_before, r.bytes_before, r.rows_before, r.files_after) for r in rows] == \
         [("d=1", 5, 50 * MB, 500, 1)]
-    after = maintenance.apply_compaction(inv, plan, NOW)
-    live = after.filter(F.col("removed_version").isNull())
-    assert live.count() == 3
-    assert after.filter("operation = 'OPTIMIZE'").first().added_version == 1
-    total = lambda df: df.agg(F.sum("n_rows")).first()[0]
-    assert total(live) == total(maintenance.distinct_files(inv).filter("removed_version is null"))
-    hist = {r.version: r for r in maintenance.snapshot_history(after).collect()}
-    assert (hist[1].operation, hist[1].files_added, hist[1].files_removed) == ("OPTIMIZE", 1, 5)
 
 
 def test_compacting_a_stored_table_keeps_rows_and_fingerprint(spark, scratch):
@@ -83,3 +78,31 @@ def test_compacting_the_raw_layer_changes_files_only(spark, data_root):
     assert (stored["copy"], compacted["copy"]) == ("stored", "compacted")
     assert compacted.file_count == 1 < stored.file_count
     assert stored.row_count > 0 and (stored.row_count, stored.fingerprint) == (compacted.row_count, compacted.fingerprint)
+
+
+def test_stored_tables_are_compacted_under_their_readers(spark, scratch):
+    lake = Lakehouse(spark, scratch)
+    rows = bronze_df(spark, [txn(f"k{k}", file=f"f{k % 4}", batch=None) for k in range(40)])
+    batches = {"f0": "B0", "f1": "B1", "f2": "B2", "f3": None}
+    manifest = spark.createDataFrame([(name, batch, NOW, 1, "feed") for name, batch in batches.items()], LANDING_FILES)
+    txns = rows.select(*TXN_COLUMNS)
+    reader = lake.ingest_bronze(txns, manifest)
+    silver = lake.build_silver("2024-07-01")
+    lake.refresh_gold(silver, ["monthly_summary"])
+    report = {r.table_name: r for r in upkeep.compact_layers(lake).collect()}
+    raw = report["bronze.transactions"]
+    assert (raw.files_before, raw.files_after, raw.rows_before, raw.rows_after) == (4, 1, 40, 40)
+    assert all(r.fingerprint_before == r.fingerprint_after and r.files_after == 1 for r in report.values())
+    assert reader.count() == 40
+
+    now = datetime.now(UTC)
+    assert upkeep.delete_expired(lake, upkeep.COMPACTED, now + timedelta(hours=167)) == 0
+    assert upkeep.delete_expired(Lakehouse(spark, scratch), upkeep.COMPACTED, now + timedelta(hours=169)) == 0
+    assert reader.count() == 40
+    listed = lake.store.files(*BRONZE_TABLE).where("removed_at is not null")
+    assert lake.store.delete_listed(listed.unionByName(inventory(spark, [f("elsewhere.parquet")]))) == 4
+    assert lake.store.files(*BRONZE_TABLE).where("removed_at is not null").count() == 0
+    assert lake.bronze().count() == 40
+
+    again = lake.ingest_bronze(txns, manifest, ["B1"])
+    assert sorted(r.trans_num for r in again.collect()) == sorted(f"k{k}" for k in range(40))

@@ -30,14 +30,10 @@ def test_reports_prune_columns_and_push_filters(spark, data_root):
 
 
 def test_snapshot_read_pushes_time_filter(spark, data_root):
-    plan = plan_text(jobs.snapshot_as_of(spark, os.path.join(data_root, "sf0.001")))
-    assert "LessThanOrEqual(ingestion_timestamp" in plan
-
-
-def test_broadcast_only_under_the_row_bound(spark):
-    from cardflow.sources.broadcast import bounded_broadcast
-
-    small = spark.range(5)
-    hinted = bounded_broadcast(small, max_rows=10)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert bounded_broadcast(small, max_rows=4) is small
+    whole = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_text(jobs.snapshot_as_of(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", whole)
+    assert "LessThanOrEqual(load_date" in plan and "LessThanOrEqual(ingestion_timestamp" in plan

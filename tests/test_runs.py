@@ -27,8 +27,8 @@ def test_dashboard_refresh_stores_every_tile(spark, data_root):
 
 def test_maintenance_run_shrinks_live_files(spark, data_root):
     out = jobs.table_maintenance(spark, os.path.join(data_root, "sf0.01")).collect()
-    assert out and all(r.live_files <= r.live_files_before for r in out)
-    assert sum(r.files_compacted for r in out) > sum(r.files_written for r in out)
+    assert [r.table_name for r in out] == ["bronze.transactions", "gold.monthly_summary", "silver.transactions"]
+    assert out[0].files_before > out[0].live_files and all(r.live_files == 1 and r.row_count > 0 for r in out)
 
 
 def test_reconcile_layers_stores_seven_verdicts(spark, data_root):
@@ -70,3 +70,5 @@ def test_jobs_over_empty_inputs(spark, scratch):
     assert jobs.manifest_reconcile(spark, data_dir).count() == 0
     assert jobs.file_profile(spark, data_dir).count() == 0
     assert jobs.headline_metrics(spark, data_dir).count() == 1
+    for name in ("transaction_versions", "monthly_revisions", "card_activity", "double_counted_purchases", "withdraw_batch", "fraud_scoring"):
+        assert getattr(jobs, name)(spark, data_dir).count() == 0, name

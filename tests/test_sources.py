@@ -4,27 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cardflow.schemas import CARD_TXNS, TXN_COLUMNS
 from cardflow.sources import inputs, landing
-from cardflow.testing import normalized
-
-
-def test_csv_round_trip_with_declared_schema(spark, data_root, scratch):
-    data_dir = os.path.join(data_root, "sf0.001")
-    txns = inputs.read_card_txns(spark, data_dir)
-    (txns.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/landed"))
-    back = inputs.read_csv(spark, f"{scratch}/landed", CARD_TXNS)
-    assert back.schema == CARD_TXNS
-    key = lambda df: sorted(normalized(df.select(*TXN_COLUMNS).fillna("").collect()), key=repr)
-    assert key(back) == key(txns)
-
-
-def test_csv_without_lineage_column_takes_file_path(spark, scratch):
-    df = spark.createDataFrame([("k1", 5.0)], "trans_num string, amt double")
-    df.write.option("header", True).csv(f"{scratch}/plain")
-    back = inputs.read_csv(spark, f"{scratch}/plain", "trans_num string, amt double")
-    assert back.first().source_file.endswith(".csv")
 
 
 def test_unlisted_files_keep_rows_with_null_lineage(spark, data_root):

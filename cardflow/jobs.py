@@ -12,6 +12,8 @@ Fixed run parameters of the transaction pipeline are module constants.
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -19,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.encode import with_row_hash
-from cardflow.operators import audit, cleanse, diff, history, maintenance, purchases, reconcile as rc, reports, summaries
+from cardflow.operators import (
+    anonymous, arrivals, audit, cleanse, diff, history, maintenance, purchases, reconcile as rc, refunds, reports, summaries,
+)
 from cardflow.plans import batches as batch_plan
 from cardflow.plans.batches import batch_ids, merge_batches
 from cardflow.plans.dashboard import dashboard_refresh
@@ -215,6 +219,27 @@ def double_counted_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.double_counted_purchases(_silver(spark, data_dir))
 
 
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose customers suffer their first fraud soon after buying there."""
+    return purchases.compromise_points(_silver(spark, data_dir))
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase that each refund reverses."""
+    return refunds.match_refunds(_bronze(spark, data_dir), _silver(spark, data_dir), AS_OF)
+
+
+def anonymous_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the cleaned layer without card numbers or names.
+
+    The key of the card tokens comes from the environment variable
+    CARDFLOW_TOKEN_KEY; without it each run has a random key of its own.
+    """
+    key = os.environ.get("CARDFLOW_TOKEN_KEY", "").encode() or secrets.token_bytes(32)
+    lay = layers(spark, data_dir)
+    return lay.lake.store.write(anonymous.anonymous_copy(lay.silver, key), "shared", "transactions")
+
+
 # Landing ---------------------------------------------------------------------
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,15 +387,16 @@ schema_compare = _layered(rc.schema_compare, "schema_compare")
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load batch, rows that landed after the previous batch had landed."""
-    from cardflow.operators import arrivals
-
     return arrivals.late_arrivals(_bronze(spark, data_dir))
 
 
+def volume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose transactions never or only partly arrived."""
+    return arrivals.volume_gaps(_silver(spark, data_dir))
+
+
 def card_holder_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards held under more than one holder variant."""
-    from cardflow.operators import arrivals
-
     return arrivals.card_holder_drift(_silver(spark, data_dir))
 
 

@@ -52,3 +52,23 @@ def card_holder_drift(silver: DataFrame) -> DataFrame:
         F.sum("n").alias("total_transactions"),
         F.array_join(F.array_sort(F.collect_set("state")), ",").alias("states"))
     return per_card.filter(F.col("holder_variants") > 1)
+
+
+def volume_gaps(silver: DataFrame, weeks: int = 8) -> DataFrame:
+    """Transactions of every day, and whether they are less than half of what the weekday usually brings.
+
+    A row on each day from the first transaction to the last, days without any
+    included. ``usual_transactions`` is the median of the same weekday in the
+    ``weeks`` before, null where these begin before the first day. Later days
+    never change a day's row. Only one row per day is joined and sorted.
+    """
+    day = F.make_date("transaction_year", "transaction_month", "transaction_day")
+    held = silver.where("transaction_timestamp is not null").groupBy(day.alias("day")).agg(F.count("*").alias("n"))
+    days = held.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("transaction_date"))
+    volume = days.join(held, F.col("day") == F.col("transaction_date"), "left").select(
+        "transaction_date", F.coalesce("n", F.lit(0)).cast("long").alias("transactions"))
+    weekday = Window.partitionBy(F.dayofweek("transaction_date")).orderBy("transaction_date").rowsBetween(-weeks, -1)
+    before = F.sort_array(F.collect_list("transactions").over(weekday))
+    usual = F.when(F.size(before) == weeks, (before[(weeks - 1) // 2] + before[weeks // 2]) / 2)
+    return volume.withColumn("usual_transactions", usual).withColumn("is_short", F.col("transactions") < F.col("usual_transactions") / 2)

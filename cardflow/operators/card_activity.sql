@@ -15,6 +15,6 @@ SELECT trans_num, cc_num, transaction_timestamp,
        CASE WHEN transaction_timestamp IS NOT NULL THEN coalesce(txns, 0) END AS txns_24h,
        CASE WHEN transaction_timestamp IS NOT NULL THEN coalesce(cents, 0) / 100.0 END AS amount_24h,
        gap AS seconds_since_last,
-       CASE WHEN merch_lat IS NOT NULL AND merch_long IS NOT NULL AND lat IS NOT NULL THEN round(2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(merch_lat - lat) / 2), 2)
-         + cos(radians(merch_lat)) * cos(radians(lat)) * pow(sin(radians(merch_long - lon) / 2), 2)))), 6) END AS km_since_last
+       CASE WHEN merch_lat IS NOT NULL AND merch_long IS NOT NULL AND lat IS NOT NULL THEN 2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(merch_lat - lat) / 2), 2)
+         + cos(radians(merch_lat)) * cos(radians(lat)) * pow(sin(radians(merch_long - lon) / 2), 2)))) END AS km_since_last
 FROM silver LEFT JOIN sums ON sums.of = trans_num LEFT JOIN stops ON stops.of = trans_num

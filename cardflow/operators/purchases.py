@@ -1,4 +1,4 @@
-"""Purchases seen in the light of others: what a card did just before, and purchases counted twice."""
+"""Purchases seen in the light of others: what a card did just before, purchases counted twice, and where cards were stolen."""
 
 from __future__ import annotations
 
@@ -87,3 +87,26 @@ def double_counted_purchases(silver: DataFrame) -> DataFrame:
     found = same.agg(F.count("*").alias("copies"), F.sort_array(F.collect_list("trans_num")).alias("trans_nums")).where("copies > 1")
     return found.select("cc_num", "transaction_timestamp", "merchant", "amt", "copies",
                         F.round(F.col("amt") * (F.col("copies") - 1), 2).alias("excess_amount"), "trans_nums")
+
+
+def compromise_points(silver: DataFrame, days: int = 30) -> DataFrame:
+    """Per merchant, how many purchases came within ``days`` before their card's first fraud, against the average of all merchants.
+
+    ``lift`` is that share of the merchant's purchases over the share among all. What a
+    card does from its first fraud on does not count, nor do rows without a
+    time or merchant. Spaces around the merchant don't matter.
+
+    Purchases are summed per merchant and card before they meet in a merchant,
+    so a merchant with very many of them costs one row per card.
+    """
+    timed = silver.where("transaction_timestamp is not null")
+    frauds = timed.where("is_fraud = 1").groupBy("cc_num").agg(F.min("transaction_timestamp").alias("first_fraud"))
+    left = F.unix_micros("first_fraud") - F.unix_micros("transaction_timestamp")
+    per_card = (timed.select("cc_num", "transaction_timestamp", F.trim("merchant").alias("merchant")).where("merchant != ''")
+                .join(frauds, "cc_num", "left").where("first_fraud is null or transaction_timestamp < first_fraud")
+                .groupBy("merchant", "cc_num").agg(F.count("*").alias("n"), F.count_if(left <= days * DAY * 1_000_000).alias("soon")))
+    merchants = per_card.groupBy("merchant").agg(
+        F.sum("n").alias("purchases"), F.sum("soon").alias("before_fraud"), F.count_if(F.col("soon") > 0).alias("cards_before_fraud"))
+    usual = merchants.agg(F.nullif(F.sum("before_fraud") / F.sum("purchases"), F.lit(0.0)).alias("usual"))
+    return merchants.join(F.broadcast(usual)).select(
+        "merchant", "purchases", "before_fraud", "cards_before_fraud", (F.col("before_fraud") / F.col("purchases") / F.col("usual")).alias("lift"))

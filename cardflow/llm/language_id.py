@@ -30,16 +30,22 @@ UNDETERMINED = "und"
 #: Bits a byte of plain text takes. A text with a longer code is in none of the languages; short ones have some bits to spare.
 PLAIN_BITS = 8
 SPARE_BITS = 64
+#: A byte that makes up at least this share of a language's texts is usual there.
+USUAL_SHARE = 1 / 4_096
 
 
 @dataclass
 class ContextTrees:
-    """Frozen code lengths: ``bits[context, symbol, language]``; ``context`` finds the longest kept context."""
+    """Frozen code lengths: ``bits[context, symbol, language]``; ``context`` finds the longest kept context.
+
+    ``usual`` tells for each byte whether some language uses it regularly.
+    """
 
     languages: list[str]
     symbol: np.ndarray
     context: np.ndarray
     bits: np.ndarray
+    usual: np.ndarray
 
 
 def _symbols(texts: list[str], symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +59,7 @@ def train(samples: dict[str, list[str]], kept: int = KEPT_CONTEXTS) -> ContextTr
     """Context trees of the languages from their sample texts."""
     languages = sorted(samples)
     if not languages:
-        return ContextTrees([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
+        return ContextTrees([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32), np.zeros(256, bool))
     seen = np.unique(np.frombuffer("".join(" " + t.lower() for k in languages for t in samples[k]).encode("utf-8", "replace"), np.uint8))
     symbol = np.zeros(256, np.int32)
     symbol[seen] = np.arange(1, len(seen) + 1)
@@ -68,8 +74,10 @@ def train(samples: dict[str, list[str]], kept: int = KEPT_CONTEXTS) -> ContextTr
 
     # Order 0: every symbol, unseen ones too, is possible after the last escape.
     bits = np.empty((1, size, len(languages)), np.float32)
+    usual = np.zeros(size, bool)
     for k, (_, s) in enumerate(codes):
         counts = np.bincount(s, minlength=size)
+        usual |= counts > len(s) * USUAL_SHARE
         kinds = np.count_nonzero(counts)
         chance = np.where(counts > 0, counts, kinds / max(1, size - kinds)) / max(1, len(s) + kinds)
         bits[0, :, k] = -np.log2(chance if len(s) else np.full(size, 1 / size))
@@ -94,7 +102,7 @@ def train(samples: dict[str, list[str]], kept: int = KEPT_CONTEXTS) -> ContextTr
             escape = np.where(known, -np.log2(np.maximum(kinds, 1) / whole[:, 0]), 0)[:, None]
             added[:, :, k] = np.where(counts > 0, -np.log2(np.maximum(counts, 1) / whole), escape + added[:, :, k])
         bits, context = np.concatenate([bits, added]), grown
-    return ContextTrees(languages, symbol, context, bits)
+    return ContextTrees(languages, symbol, context, bits, usual[symbol])
 
 
 def code_lengths(trees: ContextTrees, texts: list[str]) -> np.ndarray:
@@ -109,6 +117,13 @@ def code_lengths(trees: ContextTrees, texts: list[str]) -> np.ndarray:
     return np.add.reduceat(cost, starts[:-1], axis=0, dtype=np.float64)
 
 
+def in_another_script(trees: ContextTrees, text: str) -> bool:
+    """Whether more than half of a text's letters belong to scripts that no learned language uses."""
+    letters = "".join(filter(str.isalpha, text.lower()))
+    first = np.frombuffer(letters.encode("utf-8", "replace"), np.uint8)
+    return 2 * np.count_nonzero(~trees.usual[first] & (first >= 0xC0)) > len(letters)
+
+
 def sample_texts(docs: DataFrame, training: Column, per_language: int = SAMPLE_TEXTS) -> dict[str, list[str]]:
     """Up to ``per_language`` labelled texts of each language, chosen by a hash of the id."""
     known = docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
@@ -122,8 +137,9 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", most_
     ``score`` is the posterior probability of the language among those
     learned. Texts that are null or hold no letter are undetermined, with
     score 0, and so is every text if no language was learned, and one whose
-    shortest code takes more than ``most_bits`` a byte. Upper and lower
-    case count alike. Ties go to the first language by name.
+    shortest code takes more than ``most_bits`` a byte, unless it is written in a
+    script that no learned language uses, where code lengths say little. Upper and
+    lower case count alike. Ties go to the first language by name.
     """
     known = docs.sparkSession.sparkContext.broadcast(trees)
     rest = [c for c in docs.columns if c not in (text_col, "lang_pred", "score")]
@@ -137,7 +153,8 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", most_
                 likely = np.exp2(-np.minimum(bits - bits.min(axis=1, keepdims=True), 1000))
                 lettered = np.array([any(map(str.isalpha, text)) for text in texts])
                 size = np.array([len(" ".join(text.lower().split()).encode("utf-8", "replace")) for text in texts])
-                told = lettered & (bits.min(axis=1) - SPARE_BITS <= np.maximum(size, 1) * most_bits)
+                short = bits.min(axis=1) - SPARE_BITS <= np.maximum(size, 1) * most_bits
+                told = lettered & [fits or in_another_script(known.value, text) for fits, text in zip(short, texts, strict=True)]
                 score = np.where(told, 1 / likely.sum(axis=1), 0)
                 language = np.where(told, np.array(known.value.languages, object)[bits.argmin(axis=1)], UNDETERMINED)
             yield chunk[rest].assign(lang_pred=language, score=score)

@@ -7,14 +7,15 @@ side by side. The lowest density on the path from the body to that node is the t
 for content: from the body down, every node that reaches it gives the subtree with the
 largest sum in it. An article in several sections is gathered that way, and what
 stands between its parts, such as titles and short paragraphs, belongs to it. Link lists
-below the threshold are dropped. Elements that name themselves as menus, adverts and the
-like take no part, unless they wrap the article.
+below the threshold are dropped, except within an article or main element. Elements that
+name themselves as menus, adverts and the like take no part, unless they wrap the article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -37,6 +38,13 @@ _NEVER = frozenset("head nav footer aside form menu dialog button select option"
 _NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share
     sharing sidebar social sponsor sponsored subscribe toolbar complementary contentinfo search""".split())
+#: Words of layout, which leave the sense of a listed word as it is: a related-posts box is one of links, related work is a subject.
+_LAYOUT = frozenset("""area article articles bar block body bottom box btn button buttons card col column container content form
+    group header holder icon icons inline inner item items left link links list main module outer page panel post posts right row
+    section signup site slot stories title top unit widget wrap wrapper""".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks that hold text rather than parts of a page.
+_TEXTUAL = frozenset("p li dt dd td th pre blockquote table figure figcaption".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Names that begin so mark what readers wrote, however long it is.
 _REPLIES = re.compile(r"""(?:^|[\s"'])(?:comments?|disqus)(?![a-z])""")
@@ -74,15 +82,28 @@ class Part:
     article: int = 0
 
 
-def _left_out(tag: str, attributes: str, within: list[tuple[str, int, Part | None]], never: frozenset[str]) -> bool:
-    if tag in never or tag == "header" and not any(t in ("article", "main") for t, *_ in within):
+def _left_out(tag: str, attributes: str, in_article: bool, never: frozenset[str]) -> bool:
+    if tag in never or tag == "header" and not in_article:
         return True
     return tag not in ("html", "body", "article", "main") and bool(attributes and _HIDDEN.search(attributes))
 
 
-def _part(tag: str, attributes: str, at: int, before: int) -> Part | None:
-    values = [value.lower() for value in _NAMED.findall(attributes or "")]
-    named = any(not _NAMES.isdisjoint(re.split(r"[^a-z]+", value)) for value in values)
+def _names_other(value: str, whole: bool) -> bool:
+    """Whether a name speaks against an element; with ``whole``, no word of it may have another sense than layout."""
+    for name in value.strip("\"'").split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if not words.isdisjoint(_NAMES) and not (whole and words - _NAMES - _LAYOUT):
+            return True
+    return False
+
+
+def _part(tag: str, attributes: str, at: int, before: int, in_article: bool) -> Part | None:
+    """The element as a part of the page, if it is one.
+
+    Headings often have ids made from their text, so their names say nothing.
+    """
+    values = [] if tag in _HEADINGS else [value.lower() for value in _NAMED.findall(attributes or "")]
+    named = any(_names_other(value, in_article or tag in _TEXTUAL) for value in values)
     if named or tag in ("article", "main"):
         return Part(at, before, named, any(map(_REPLIES.search, values)))
     return None
@@ -114,6 +135,7 @@ def _tree(html: str, never: frozenset[str], wrappers: frozenset[int] | None = No
     nodes, runs, parts = [Node(-1, "body", 0)], [""], []
     within: list[tuple[str, int, Part | None]] = []  # open elements with their node, -1 if left out
     around: list[Part] = []
+    opened: Counter[str] = Counter()
     node, links, at, plain = 0, 0, 0, 0
 
     def text(upto: int) -> None:
@@ -130,6 +152,7 @@ def _tree(html: str, never: frozenset[str], wrappers: frozenset[int] | None = No
         nonlocal node, links
         for tag, own, part in reversed(within[place:]):
             links -= tag == "a"
+            opened[tag] -= 1
             if part:
                 around.pop()
                 part.end, part.size = at, plain - part.before
@@ -151,9 +174,8 @@ def _tree(html: str, never: frozenset[str], wrappers: frozenset[int] | None = No
         elif tag in _SPACED:
             runs[-1] += " "
         if token["end"]:
-            place = next((k for k in range(len(within) - 1, -1, -1) if within[k][0] == tag), None)
-            if place is not None:
-                close(place)
+            if opened[tag]:
+                close(next(k for k in range(len(within) - 1, -1, -1) if within[k][0] == tag))
             continue
         if tag in _CLOSES:
             ends = _CLOSES[tag].split()
@@ -168,8 +190,9 @@ def _tree(html: str, never: frozenset[str], wrappers: frozenset[int] | None = No
             nodes[node].link_tags += tag == "a" or links > 0
         if tag in _EMPTY:
             continue
-        part = _part(tag, token["attributes"], token.start(), plain) if node >= 0 else None
-        if node >= 0 and (_left_out(tag, token["attributes"], within, never) or part and part.named
+        in_article = bool(opened["article"] or opened["main"])
+        part = _part(tag, token["attributes"], token.start(), plain, in_article) if node >= 0 else None
+        if node >= 0 and (_left_out(tag, token["attributes"], in_article, never) or part and part.named
                           and tag not in ("article", "main") and wrappers is not None and part.at not in wrappers):
             node = -1
         elif node >= 0 and tag not in _INLINE:
@@ -180,6 +203,7 @@ def _tree(html: str, never: frozenset[str], wrappers: frozenset[int] | None = No
         if part:
             parts.append(part)
             around.append(part)
+        opened[tag] += 1
         within.append((tag, node, part))
     text(len(html))
     close(0)
@@ -254,8 +278,10 @@ def main_text(html: str, never: frozenset[str] = _NEVER) -> str:
     for top in {_common(nodes, of_article), *found}:
         kept.update(range(nodes[top].first, nodes[top].last))
     dropped = 0
+    held = [False] * len(nodes)
     for k, node in enumerate(nodes):
-        if node.last > dropped and density[k] < threshold and 2 * node.link_chars > node.chars:
+        held[k] = node.tag in ("article", "main") or k > 0 and held[node.parent]
+        if not held[k] and node.last > dropped and density[k] < threshold and 2 * node.link_chars > node.chars:
             kept.difference_update(range(node.first, node.last))
             dropped = node.last
     blocks = (" ".join(unescape(runs[k]).split()) for k in sorted(kept))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 8_192
 BLOCK_QUERIES = 4_096
 SLICES = 16
+#: Queries whose bounds are held at once.
+SCANNED_QUERIES = 256
 
 
 def approximate(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,8 +36,20 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     borders, slices = approximate(vectors.astype(np.float64))
     dims = np.arange(vectors.shape[1])
     low, high = borders[slices, dims], borders[slices + np.uint8(1), dims]
+    parts = []
+    for first in range(0, len(queries), SCANNED_QUERIES):
+        some = slice(first, first + SCANNED_QUERIES)
+        query, row, score = _scanned(queries[some], query_ids[some], vectors, ids, low, high, k)
+        parts.append((query + first, row, score))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _scanned(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray,
+             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best of a block for some of the queries; ``low`` and ``high`` bound the vectors."""
+    largest = max(np.abs(low).max(), np.abs(high).max())
     up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
-    slack = 1e-9 * (1 + np.abs(queries).sum(axis=1, keepdims=True) * np.abs(borders).max())
+    slack = 1e-9 * (1 + np.abs(queries).sum(axis=1, keepdims=True) * largest)
     least, most = up @ low.T + down @ high.T - slack, up @ high.T + down @ low.T + slack
     own = query_ids[:, None] == ids
     least[own], most[own] = -np.inf, -np.inf

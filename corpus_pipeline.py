@@ -21,26 +21,41 @@ from cardflow.llm.queries import table, tokenizer_file
 from cardflow.session import join_path, run_dir
 
 
+#: Leads the names of the documents' own columns while a stage adds others.
+OWN = "document's "
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` under column names that no stage uses for what it adds."""
+    return docs.toDF(*(OWN + name for name in docs.columns))
+
+
+def as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names."""
+    return found.select(*(F.col(f"`{OWN}{name}`").alias(name) for name in docs.columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, takes for good."""
     known = quality.labelled_texts(docs, table(spark, sf_dir, "labels"), F.lit(True))
     model = quality.train(known["text"].tolist(), known["quality"].tolist())
-    scored = quality.score(docs.withColumn("scored_text", F.col("text")), model, "scored_text")
-    return scored.where("score >= 0.5").select(*docs.columns)
+    scored = quality.score(set_apart(docs).withColumn("text", F.col(OWN + "text")), model)
+    return as_before(scored.where("score >= 0.5"), docs)
 
 
 def documents_of_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages learned from the labelled ones.
 
     Those that are empty or hold no letters go, and those whose code is longer
-    than their plain bytes in every language, such as random characters. If no
-    document names its language, all that hold letters stay.
+    than their plain bytes in every language, such as random characters. Texts
+    in a script that no labelled document uses stay, and if no document names its
+    language, all that hold letters do.
     """
     trees = language_id.train(language_id.sample_texts(docs, F.lit(True)))
     if not trees.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs.withColumn("read_text", F.col("text")), trees, "read_text", language_id.PLAIN_BITS)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    found = language_id.identify(set_apart(docs).withColumn("text", F.col(OWN + "text")), trees, most_bits=language_id.PLAIN_BITS)
+    return as_before(found.where(F.col("lang_pred") != language_id.UNDETERMINED), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +74,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions of the mix, a row for each time that one is taken."""
-    return mixture.mixed_texts(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    mixed = mixture.mixed_texts(set_apart(docs), *(OWN + name for name in ("doc_id", "text", "source")))
+    return as_before(mixed.withColumn(OWN + "n_chars", F.length(OWN + "text").cast("long")), docs)
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

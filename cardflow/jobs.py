@@ -24,10 +24,10 @@ from cardflow.functions.encode import with_row_hash
 from cardflow.operators import (
     anonymous, arrivals, audit, cleanse, diff, history, maintenance, purchases, reconcile as rc, refunds, reports, summaries,
 )
-from cardflow.plans import batches as batch_plan
+from cardflow.plans import batches as batch_plan, erasure
 from cardflow.plans.batches import batch_ids, merge_batches
 from cardflow.plans.dashboard import dashboard_refresh
-from cardflow.plans.lakehouse import BRONZE_TABLE, RESULTS_TABLE, Lakehouse
+from cardflow.plans.lakehouse import BRONZE_TABLE, REJECTED_TABLE, RESULTS_TABLE, Lakehouse
 from cardflow.plans.merge import MonthlyGold, SilverMerge
 from cardflow.plans.upkeep import run_upkeep
 from cardflow.schemas import BRONZE, RESULTS
@@ -532,6 +532,16 @@ def withdraw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_plan.withdraw_batch(spark, lake, largest["batch_id"], AS_OF) if largest else merge.silver()
 
 
+def erase_card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the three busiest cards from all stored layers and their earlier versions."""
+    lake = _fresh_lake(spark, "erase_card_holders")
+    bronze = lake.ingest_bronze(_txns(spark, data_dir), _manifest(spark, data_dir))
+    lake.store.write(cleanse.rejected_rows(bronze, AS_OF), *REJECTED_TABLE)
+    lake.refresh_gold(lake.build_silver(AS_OF))
+    busiest = bronze.groupBy("cc_num").count().orderBy(F.desc("count"), "cc_num").limit(3)
+    return erasure.erase_card_holders(lake, busiest.select("cc_num"), AS_OF)
+
+
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store every dashboard tile; list tiles with their row counts."""
     lay = layers(spark, data_dir)

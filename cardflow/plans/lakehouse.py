@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators.cleanse import build_silver
@@ -34,10 +34,16 @@ BRONZE_TABLE = ("bronze", "transactions")
 SILVER_TABLE = ("silver", "transactions")
 RESULTS_TABLE = ("recon", "reconciliation_results")
 QUARANTINE_TABLE = ("bronze", "quarantine")
+REJECTED_TABLE = ("bronze", "rejected")
+ERASED_TABLE = ("privacy", "erased_cards")
 #: ``source_file`` of the row that keeps a batch's partition from being left as it was when no other rows remain.
 MARKER = "(no file)"
 
 
+def _card_hash(card: Column) -> Column:
+    return F.sha2(card.cast("string"), 256)
+
+
 class Lakehouse:
     """Writes and reads the pipeline's layer tables."""
 
@@ -45,6 +51,24 @@ class Lakehouse:
         self.spark = spark
         self.store = TableStore(spark, root)
 
+    # Erased card holders ----------------------------------------------------
+    def keep_out(self, cards: DataFrame) -> None:
+        """Leave the cards of ``cards`` (``cc_num``) out of every later load; they are listed by hash."""
+        erased = cards.select(_card_hash(F.col("cc_num")).alias("card_hash"))
+        if self.store.exists(*ERASED_TABLE):
+            erased = erased.unionByName(self.store.read(*ERASED_TABLE))
+        self.store.write(erased.distinct(), *ERASED_TABLE)
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased cards."""
+        if not self.store.exists(*ERASED_TABLE):
+            return rows
+        return rows.join(self.store.read(*ERASED_TABLE), _card_hash(F.col("cc_num")) == F.col("card_hash"), "left_anti")
+
+    def landed(self, txns: DataFrame, manifest: DataFrame) -> DataFrame:
+        """Landed rows with their lineage, as the raw layer should hold them."""
+        return self.without_erased(bronze_ingest(txns, manifest))
+
     # Bronze ---------------------------------------------------------------
     def ingest_bronze(self, txns: DataFrame, manifest: DataFrame,
                       batches: Iterable[str] | None = None) -> DataFrame:
@@ -54,7 +78,7 @@ class Lakehouse:
         each other as a whole, so a file that has been assigned to a batch
         since leaves them; that batch is then loaded as well.
         """
-        bronze = bronze_ingest(txns, manifest)
+        bronze = self.landed(txns, manifest)
         replace = batches is not None
         if replace:
             wanted = {b for b in batches if b is not None} | self._newly_assigned(manifest)
@@ -93,7 +117,7 @@ class Lakehouse:
             bad = bad.unionByName(self.quarantine().join(files, "source_file", "left_anti"))
         self.store.write(bad, *QUARANTINE_TABLE)
 
-        rows = bronze_ingest(landed.where(F.col(BAD_RECORD).isNull()), manifest)
+        rows = self.landed(landed.where(F.col(BAD_RECORD).isNull()), manifest)
         replace = self.store.exists(*BRONZE_TABLE)
         if replace:
             stored = self.bronze()
@@ -110,6 +134,10 @@ class Lakehouse:
         """Landed records that did not fit, whole, with the file each came in."""
         return self.store.read(*QUARANTINE_TABLE)
 
+    def rewrite_bronze(self, rows: DataFrame) -> None:
+        """Replace the whole raw layer."""
+        self._write_bronze(rows, False)
+
     def remove_batch(self, batch_id: str) -> DataFrame:
         """Take a batch's rows out of the raw layer."""
         self._write_bronze(self._markers([batch_id]), True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cardflow.functions.encode import row_hash_column
 from cardflow.plans.lakehouse import Lakehouse
 from cardflow.schemas import BRONZE
-from cardflow.sources.landing import bronze_ingest
 
 REPAIRS_TABLE = ("recon", "repaired_batches")
 
@@ -38,7 +37,7 @@ def repair_layers(lake: Lakehouse, txns: DataFrame, manifest: DataFrame, as_of:
     Returns the batches with their damage, kept as a table. The raw layer is
     repaired last: a run that was stopped before finds the damage again.
     """
-    landed, stored = bronze_ingest(txns, manifest), lake.bronze()
+    landed, stored = lake.landed(txns, manifest), lake.bronze()
     found = lake.store.write(damaged_batches(stored, landed), *REPAIRS_TABLE)
     batches = [row[0] for row in found.select("batch_id").collect()]
     if batches:

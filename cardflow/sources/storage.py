@@ -149,6 +149,25 @@ class TableStore:
             self._delete(path)
         return len(gone)
 
+    def delete_replaced(self, layer: str, name: str, newest_too: bool = False) -> list[str]:
+        """Delete all versions of a table but the newest, or that as well, at once.
+
+        Only those that this object wrote go. Returns the folders of the others.
+        """
+        versions = list(self._versions(layer, name))
+        left = []
+        for version in versions if newest_too else versions[:-1]:
+            path = join_path(self.root, layer, name, version)
+            if version in self._made.get((layer, name), ()):
+                self._delete(path)
+            else:
+                left.append(path)
+        return left
+
+    def staged(self) -> list[tuple[str, str]]:
+        """Tables that this object wrote as steps of a load."""
+        return [table for table in self._made if table[0] == "staging"]
+
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table, columns in ``schema`` order when it is given.
 

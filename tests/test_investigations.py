@@ -1,4 +1,4 @@
-"""Refunds, stolen cards, missing days, anonymous copies and repairs, on hand-made rows."""
+"""Refunds, stolen cards, missing days, anonymous copies, repairs and erasures, on hand-made rows."""
 
 import hashlib
 import hmac
@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta, timezone
 
 from cardflow.operators.anonymous import anonymous_copy
 from cardflow.operators.arrivals import volume_gaps
-from cardflow.operators.cleanse import build_silver
+from cardflow.operators.cleanse import build_silver, rejected_rows
 from cardflow.operators.purchases import compromise_points
 from cardflow.operators.refunds import match_refunds
 from cardflow.operators.summaries import GOLD_TABLES
-from cardflow.plans.lakehouse import BRONZE_TABLE, Lakehouse
+from cardflow.plans.erasure import TABLES, erase_card_holders
+from cardflow.plans.lakehouse import BRONZE_TABLE, REJECTED_TABLE, Lakehouse
 from cardflow.plans.repair import repair_layers
 from cardflow.schemas import LANDING_FILES, TXN_COLUMNS
 from tests.rows import T1, T2, bronze_df, txn
@@ -88,3 +89,32 @@ def test_repair_reloads_damaged_batches_alone(spark, scratch):
     assert sorted(map(tuple, repair_layers(lake, txns, manifest, AS_OF).collect())) == [("B1", 2, 1, 0), ("B2", 2, 0, 2)]
     assert layers() == whole
     assert repair_layers(lake, txns, manifest, AS_OF).collect() == []
+
+
+def test_erased_cards_leave_no_trace_and_stay_out(spark, scratch):
+    rows = [txn("a", cc=1), txn("b", cc=2, merchant="only theirs"), txn("shared", cc=1, file="f1", amt=5.0), txn("shared", cc=2, file="f2"), txn("bad", cc=2, amt=-1.0)]
+    txns = bronze_df(spark, rows).select(*TXN_COLUMNS)
+    manifest = spark.createDataFrame([("f1", "B1", T1, 1, "x"), ("f1.csv", "B1", T1, 1, "x"), ("f2", None, T2, 1, "x")], LANDING_FILES)
+
+    def loaded(root, txns):
+        lake = Lakehouse(spark, f"{scratch}/{root}")
+        lake.store.write(rejected_rows(lake.ingest_bronze(txns, manifest), AS_OF), *REJECTED_TABLE)
+        lake.refresh_gold(lake.build_silver(AS_OF))
+        return lake
+
+    def held(lake):
+        return [sorted(map(str, (lake.bronze() if table == BRONZE_TABLE else lake.store.read(*table)).collect())) for table in TABLES]
+
+    lake, never = loaded("lake", txns), loaded("never", txns.where("cc_num != 2"))
+    cards = spark.createDataFrame([(2,)], "cc_num long")
+    report = {r.table_name: (r.rows_before, r.rows_after) for r in erase_card_holders(lake, cards, AS_OF).collect()}
+    assert report["bronze.transactions"] == (5, 2) and report["bronze.rejected"] == (2, 0) and report["gold.merchant_summary"] == (2, 1)
+    assert held(lake) == held(never)
+    files = spark.read.option("recursiveFileLookup", True)
+    for table in ("bronze/transactions", "silver/transactions"):
+        assert files.parquet(f"{scratch}/lake/{table}").where("cc_num = 2").count() == 0
+    lake.ingest_bronze(txns, manifest, ["B1"])
+    lake.ingest_bronze(txns, manifest)
+    assert lake.bronze().where("cc_num = 2").count() == 0
+    assert {r.rows_before - r.rows_after for r in erase_card_holders(lake, cards, AS_OF).collect()} == {0}
+    assert held(lake) == held(never)

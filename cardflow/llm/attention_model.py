@@ -157,31 +157,57 @@ class AttentionModel:
         g["q"], g["k"], g["v"] = flat(s["y"]).T @ flat(dq) * scale, flat(s["x"]).T @ flat(dk), flat(s["x"]).T @ flat(dv)
         dx = dk @ w["k"].T + dv @ w["v"].T
         dx[:, CONTEXT:] += dy + dq @ w["q"].T * scale
+        dx = flat(dx)
         for name, of in (("now", inputs[:, 1:]), ("last", inputs[:, :-1])):
-            hot = np.zeros((of.size, READ_UNITS + 1), np.float32)
-            hot[np.arange(of.size), of.ravel()] = 1
-            g[name] = hot.T @ flat(dx)
+            order = np.argsort(of, axis=None, kind="stable")
+            unit, starts = np.unique(of.ravel()[order], return_index=True)
+            g[name] = np.zeros_like(w[name])
+            g[name][unit] = np.add.reduceat(dx[order], starts)
         return loss, g
 
 
+class Adam:
+    """Moves a model's weights against their gradients, each at a pace that follows from its past gradients."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.mean, self.square = ({name: np.zeros_like(x) for name, x in model.weights.items()} for _ in range(2))
+
+    def step(self, gradient: dict[str, np.ndarray], pace: float) -> None:
+        self.steps += 1
+        mean, square, weights = self.mean, self.square, self.model.weights
+        for name, x in gradient.items():
+            mean[name] += 0.1 * (x - mean[name])
+            square[name] += 0.02 * (x * x - square[name])
+            change = mean[name] / (1 - 0.9**self.steps) / (np.sqrt(square[name] / (1 - 0.98**self.steps)) + 1e-8)
+            weights[name] = np.clip(weights[name] - pace * change, -MAX_WEIGHT, MAX_WEIGHT).astype(np.float32)
+
+
 def train(units: Units, texts: list[list[bytes]], steps: int = 600, batch: int = 48, rate: float = 6e-3, seed: int = 1) -> AttentionModel:
     """A model fitted by Adam to windows of texts, drawn at random."""
     model, rng = AttentionModel(seed), np.random.default_rng(seed)
     inputs, targets, _ = windows(*units.encode(texts))
     targets = np.where(targets < 0, -1, units.classes[targets])
-    mean, square = ({name: np.zeros_like(x) for name, x in model.weights.items()} for _ in range(2))
+    adam = Adam(model)
     for step in range(1, steps + 1 if len(inputs) else 1):
         chosen = rng.integers(0, len(inputs), batch)
         _, gradient = model.gradients(inputs[chosen], targets[chosen])
-        pace = rate * min(1, step / 50) * (1.02 - step / steps)
-        for name, x in gradient.items():
-            mean[name] += 0.1 * (x - mean[name])
-            square[name] += 0.02 * (x * x - square[name])
-            change = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.98**step)) + 1e-8)
-            model.weights[name] = np.clip(model.weights[name] - pace * change, -MAX_WEIGHT, MAX_WEIGHT).astype(np.float32)
+        adam.step(gradient, rate * min(1, step / 50) * (1.02 - step / steps))
     return model
 
 
+def train_further(adam: Adam, units: Units, texts: list[list[bytes]], batch: int = 48, rate: float = 1e-3) -> int:
+    """Fits the model of ``adam`` to every window of the texts once, and returns the number of windows."""
+    inputs, targets, _ = windows(*units.encode(texts))
+    targets = np.where(targets < 0, -1, units.classes[targets])
+    order = np.random.default_rng(len(inputs)).permutation(len(inputs))
+    for at in range(0, len(order), batch):
+        chosen = order[at : at + batch]
+        _, gradient = adam.model.gradients(inputs[chosen], targets[chosen])
+        adam.step(gradient, rate * min(1, (adam.steps + 1) / 50) * (1.02 - at / len(order)))
+    return len(inputs)
+
+
 def log10_of_texts(model: AttentionModel, units: Units, texts: list[list[bytes]]) -> np.ndarray:
     """Log10 probability of whole texts, given as words. Every unit counts once."""
     found, ends = units.encode(texts)

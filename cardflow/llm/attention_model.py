@@ -208,10 +208,9 @@ def train_further(adam: Adam, units: Units, texts: list[list[bytes]], batch: int
     return len(inputs)
 
 
-def log10_of_texts(model: AttentionModel, units: Units, texts: list[list[bytes]]) -> np.ndarray:
-    """Log10 probability of whole texts, given as words. Every unit counts once."""
-    found, ends = units.encode(texts)
+def log10_of_texts(model: AttentionModel, units: Units, found: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log10 probability of whole texts, given as ``Units.encode`` returns them. Every unit counts once."""
     inputs, targets, owner = windows(found, ends)
     real = targets >= 0
     known = model.log10(inputs, np.where(real, units.classes[targets], -1)) + np.where(real, units.shares[targets], 0)
-    return np.bincount(owner, weights=known.sum(axis=1, dtype=np.float64), minlength=len(texts))
+    return np.bincount(owner, weights=known.sum(axis=1, dtype=np.float64), minlength=len(ends))

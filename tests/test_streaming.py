@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from cardflow.schemas import CARD_TXNS, LANDING_FILES
 from cardflow.sources import inputs, landing
 from cardflow.streaming.ingest import run_bronze_ingest
 from cardflow.testing import normalized
+from tests.rows import bronze_df, txn
 
 
 def test_ingest_resumes_after_stop(spark, data_root, scratch):
@@ -91,3 +93,13 @@ def test_files_listed_while_the_ingest_runs_get_their_batch(spark, data_root, sc
     listed = {r.source_file: r.batch_id for r in out.select("source_file", "batch_id").distinct().collect()}
     assert len(reads) == 2 and sorted(listed) == files
     assert sum(batch is not None for batch in listed.values()) == 1
+
+
+def test_many_small_files_are_taken_together(spark, scratch):
+    manifest = spark.createDataFrame([], LANDING_FILES)
+    for k in range(6):
+        bronze_df(spark, [txn(f"k{k}")]).select(*CARD_TXNS.names).coalesce(1).write.parquet(f"{scratch}/landing/f{k}")
+    out = run_bronze_ingest(spark, f"{scratch}/landing/*", lambda: manifest, f"{scratch}/bronze", f"{scratch}/ckpt",
+                            max_bytes_per_trigger=1 << 20)
+    assert sorted(r.trans_num for r in out.collect()) == [f"k{k}" for k in range(6)]
+    assert [d for d in os.listdir(f"{scratch}/bronze") if d.startswith("micro_batch=")] == ["micro_batch=0"]

@@ -8,8 +8,8 @@ overlapping windows. How a rare word goes on follows from its count among the
 words of the same first piece, or, if it was never seen, from how often its
 other pieces occur in words.
 
-The attention model gets its first weights from a few texts. Then it reads a
-fixed share of all training texts: tasks go on from the first weights, each with
+The attention model gets its first weights from a few texts. Then it reads
+all training texts: tasks go on from the first weights, each with
 its part of the texts, and the mean of what they arrive at is the model.
 """
 
@@ -32,8 +32,6 @@ from cardflow.llm.components import stored
 FREQUENT_WORDS = 2_000_000
 #: Texts that the attention model gets its first weights from.
 SAMPLE_TEXTS = 2_000
-#: One in so many training texts is read after that.
-READ_SHARE = 16
 #: Characters of these texts that one task reads.
 TASK_CHARS = 4_000_000
 #: Weights that one task adds up.
@@ -141,8 +139,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     sample = (learned.where(F.pmod(F.xxhash64(id_col, text), F.lit(share)) == 0)
               .select(F.coalesce(text, F.lit("")).alias("text")).toPandas()["text"])
     model = train(Units(*about), [_words(x) for x in sample])
-    shared = learned.where(F.pmod(F.xxhash64(id_col, text, F.lit(1)), F.lit(READ_SHARE)) == 0)
-    model, _ = fitted_further(shared.select(F.coalesce(text, F.lit("")).alias("text")), about, model)
+    model, _ = fitted_further(learned.select(F.coalesce(text, F.lit("")).alias("text")), about, model)
     known = docs.sparkSession.sparkContext.broadcast((about, model, spelling))
 
     rest = [c for c in docs.columns if c not in (text_col, "n_tokens", "n_known", "train_tokens", "base_score", "score")]

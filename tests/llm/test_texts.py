@@ -229,3 +229,16 @@ def test_a_mix_broadcasts_nothing_that_grows(spark):
     spans, _ = mixture.mix(stored(mixture.laid_out(docs)))
     plan = spans._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_likelihood_is_learned_from_every_training_text(spark, monkeypatch):
+    read, fitted = [], text_likelihood.fitted_further
+
+    def counted(texts, *about):
+        read.append(texts.count())
+        return fitted(texts, *about)
+
+    monkeypatch.setattr(text_likelihood, "fitted_further", counted)
+    docs = table(spark, [f"text number{k}" for k in range(40)])
+    assert text_likelihood.score_texts(docs, F.lit(True)).count() == 40
+    assert read == [40]

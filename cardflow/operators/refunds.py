@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import cents
-from cardflow.operators.cleanse import dedup_by_key, derive_silver_columns, drop_null_keys
+from cardflow.operators.cleanse import derive_silver_columns, drop_null_keys, latest_copies
 
 #: Amounts are compared bit by bit, over this many bits of their cents.
 AMOUNT_BITS = 48
@@ -30,7 +30,7 @@ def match_refunds(bronze: DataFrame, silver: DataFrame, as_of: date | str) -> Da
     the amount just below its own, and the latest purchase of a list is read off in
     order of time.
     """
-    refunds = derive_silver_columns(dedup_by_key(drop_null_keys(bronze)), as_of).where("amt < 0").select(
+    refunds = derive_silver_columns(latest_copies(drop_null_keys(bronze)), as_of).where("amt < 0").select(
         "trans_num", "cc_num", F.col("transaction_timestamp").alias("refund_timestamp"), (-F.col("amt")).alias("refund_amount"),
         F.trim("merchant").alias("shop"))
     asking = refunds.where("shop is not null and refund_timestamp is not null")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from cardflow.operators import cleanse, reconcile as rc
+from cardflow.operators import cleanse, history, reconcile as rc
 from tests.rows import T1, T2, bronze_df, txn
 
 AS_OF = "2024-07-01"
@@ -110,3 +110,21 @@ def test_hot_copy_groups_split_into_chunks(spark):
         reasons = sorted((r.trans_num or "", r.reject_reason)
                          for r in cleanse.rejected_rows(raw, AS_OF, chunk_rows=chunk).collect())
         assert reasons == [("", "null_key")] * 5 + [("hot", "duplicate")] * 9
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark, monkeypatch):
+    rows = [txn(key="a"), txn(key="b", file="f1"), txn(key="b", file="f2"), txn(key="c", amt=-1.0)]
+    raw = bronze_df(spark, rows)
+    once, others = cleanse.split_repeated(raw)
+    assert sorted(r.trans_num for r in once.collect()) == ["a", "c"]
+    assert [r.trans_num for r in others.collect()] == ["b", "b"]
+
+    def results():
+        found = (cleanse.build_silver(raw, "2024-07-01"), cleanse.flag_duplicates(raw), cleanse.rejected_rows(raw, "2024-07-01"),
+                 history.transaction_versions(raw), history.monthly_revisions(raw, "2024-07-01"))
+        return [sorted(map(str, df.collect())) for df in found]
+
+    split = results()
+    monkeypatch.setattr(cleanse, "LISTED_KEYS", 0)
+    assert cleanse.split_repeated(raw)[0] is None
+    assert results() == split

@@ -20,8 +20,8 @@ def erase_card_holders(lake: Lakehouse, cards: DataFrame, as_of: date | str) ->
     The cards are listed first, so that later loads leave them out even if
     this run is stopped; it can then be repeated. The raw layer is written anew without
     them and the tables above it are built from that, so they hold what they
-    would if the cards had never landed. Then all earlier versions go, at
-    once and not after the retention period. Versions that other runs
+    would if the cards had never landed. Earlier versions of a table go as soon as
+    it is written anew and not after the retention period, so there are never two copies of all tables. Versions that other runs
     wrote are left to the owner of the storage and named in a warning, and
     quarantined records, whose columns could not be read, are not searched.
     """
@@ -32,10 +32,14 @@ def erase_card_holders(lake: Lakehouse, cards: DataFrame, as_of: date | str) ->
     before = sizes()
     lake.keep_out(cards)
     lake.rewrite_bronze(lake.without_erased(lake.bronze()))
+    left = lake.store.delete_replaced(*BRONZE_TABLE)
     lake.store.write(rejected_rows(lake.bronze(), as_of), *REJECTED_TABLE)
-    lake.refresh_gold(lake.build_silver(as_of))
+    left += lake.store.delete_replaced(*REJECTED_TABLE)
+    silver = lake.build_silver(as_of)
+    left += lake.store.delete_replaced(*SILVER_TABLE)
+    lake.refresh_gold(silver)
+    left += [path for name in GOLD_TABLES for path in lake.store.delete_replaced("gold", name)]
     after = sizes()
-    left = [path for table in TABLES for path in lake.store.delete_replaced(*table)]
     left += [path for table in lake.store.staged() for path in lake.store.delete_replaced(*table, newest_too=True)]
     if left:
         logging.getLogger(__name__).warning("these versions may still hold erased cards; delete them: %s", ", ".join(left))

@@ -9,6 +9,7 @@ from cardflow.operators import diff, maintenance
 from cardflow.plans import upkeep
 from cardflow.plans.lakehouse import BRONZE_TABLE, Lakehouse
 from cardflow.schemas import LANDING_FILES, TABLE_FILES, TXN_COLUMNS
+from cardflow.sources.storage import TableStore
 from tests.rows import bronze_df, txn
 
 UTC = timezone.utc
@@ -106,3 +107,14 @@ def test_stored_tables_are_compacted_under_their_readers(spark, scratch):
 
     again = lake.ingest_bronze(txns, manifest, ["B1"])
     assert sorted(r.trans_num for r in again.collect()) == sorted(f"k{k}" for k in range(40))
+
+
+def test_compaction_puts_whole_files_together(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(0, 4000, 1, 4).select("id", F.expr("id div 1000").alias("part")), "silver", "numbers")
+    size = store.files("silver", "numbers").agg(F.sum("size_bytes")).first()[0]
+    done = store.compact("silver", "numbers", target_bytes=size // 2 + 1)
+    placed = store.read("silver", "numbers").withColumn("file", F.input_file_name())
+    spread = placed.groupBy("part").agg(F.count_distinct("file").alias("files"), F.count("id").alias("rows"))
+    assert (done["files_before"], done["files_after"]) == (4, 2)
+    assert sorted(spread.collect()) == [(part, 1, 1000) for part in range(4)]

@@ -30,15 +30,21 @@ from cardflow.sources.storage import TableStore
 TOUCHED = T.StructType([T.StructField("epoch", T.LongType()), T.StructField(MONTH, T.IntegerType())])
 
 
-def raw_stream(spark: SparkSession, bronze_path: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
-    """Raw rows with a load batch, as a stream over the stored raw layer."""
-    stream = (spark.readStream.schema(BRONZE).option("maxBytesPerTrigger", max_bytes_per_trigger)
-              .parquet(bronze_path))
-    return stream.filter(F.col("batch_id").isNotNull())
+def raw_stream(spark: SparkSession, bronze_path: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows with a load batch, as a stream over the stored raw layer.
+
+    Without a limit a micro-batch takes all files that wait. Each micro-batch
+    rewrites the months it touches, so a backlog of many parts would have the
+    same months rewritten once for every part.
+    """
+    reader = spark.readStream.schema(BRONZE)
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(bronze_path).filter(F.col("batch_id").isNotNull())
 
 
 def start_silver_upsert(spark: SparkSession, bronze_path: str, store: TableStore, as_of: date | str,
-                        checkpoint: str, events_path: str, max_bytes_per_trigger: int = 1 << 30):
+                        checkpoint: str, events_path: str, max_bytes_per_trigger: int | None = None):
     """Start the upsert query; returns the running ``StreamingQuery``."""
     merge = SilverMerge(spark, store, as_of)
 
@@ -61,7 +67,7 @@ def start_silver_upsert(spark: SparkSession, bronze_path: str, store: TableStore
 
 
 def run_silver_upsert(spark: SparkSession, bronze_path: str, store: TableStore, as_of: date | str,
-                      checkpoint: str, events_path: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+                      checkpoint: str, events_path: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Drain the raw stream into the cleaned layer and return it."""
     start_silver_upsert(spark, bronze_path, store, as_of, checkpoint, events_path,
                         max_bytes_per_trigger).awaitTermination()

@@ -103,3 +103,22 @@ def test_many_small_files_are_taken_together(spark, scratch):
                             max_bytes_per_trigger=1 << 20)
     assert sorted(r.trans_num for r in out.collect()) == [f"k{k}" for k in range(6)]
     assert [d for d in os.listdir(f"{scratch}/bronze") if d.startswith("micro_batch=")] == ["micro_batch=0"]
+
+
+def test_a_backlog_is_merged_at_once_unless_limited(spark, scratch, monkeypatch):
+    from pyspark.sql.streaming import DataStreamReader
+
+    from cardflow.streaming import upsert
+
+    bronze_df(spark, [txn()]).write.parquet(f"{scratch}/bronze")
+    limits, set_option = [], DataStreamReader.option
+
+    def option(reader, name, value):
+        limits.append((name, value))
+        return set_option(reader, name, value)
+
+    monkeypatch.setattr(DataStreamReader, "option", option)
+    upsert.raw_stream(spark, f"{scratch}/bronze")
+    assert limits == []
+    upsert.raw_stream(spark, f"{scratch}/bronze", 1000)
+    assert limits == [("maxBytesPerTrigger", 1000)]

@@ -12,7 +12,7 @@ from cardflow.functions.timeparse import parse_utc_timestamp
 from cardflow.plans.lakehouse import Lakehouse
 from cardflow.plans.merge import SilverMerge
 from cardflow.schemas import LANDING_FILES, TXN_COLUMNS
-from cardflow.sources.storage import TableStore
+from cardflow.sources.storage import TableStore, gathered
 from tests.rows import bronze_df, txn
 
 LANDED = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -93,3 +93,10 @@ def test_division_is_exact_and_time_text_ends_with_the_seconds(spark):
         int_div(F.lit(2**60 + 7), F.lit(10)).alias("q"),
         parse_utc_timestamp(F.lit("2024-01-01 00:00:00\n")).alias("t")).first()
     assert (row.q, row.t) == ((2**60 + 7) // 10, None)
+
+
+def test_rows_that_come_batch_by_batch_are_stored_without_a_shuffle(spark):
+    in_order = spark.range(0, 4000, 1, 4).select(F.concat(F.lit("B"), int_div(F.col("id"), F.lit(100))).alias("batch_id"))
+    scattered = spark.range(0, 4000, 1, 4).select(F.concat(F.lit("B"), F.col("id") % 40).alias("batch_id"))
+    shuffled = ["Exchange" in gathered(df, "batch_id")._jdf.queryExecution().toString() for df in (in_order, scattered)]
+    assert shuffled == [False, True]

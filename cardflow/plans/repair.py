@@ -17,12 +17,12 @@ REPAIRS_TABLE = ("recon", "repaired_batches")
 def damaged_batches(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Load batches whose stored rows differ from the landed ones: ``landed_rows``, ``missing_rows``, ``surplus_rows``.
 
-    Rows are compared over all columns, repeats counted, by their hashes.
+    Rows are compared over all columns, repeats counted, by the first 128 bits of their hashes.
     Copies are counted before the shuffle, and nothing is joined.
     """
     def hashed(rows: DataFrame, held: int) -> DataFrame:
         rows = rows.select(*BRONZE.names)
-        return rows.select("batch_id", row_hash_column(rows).alias("hash"), F.lit(held).alias("held"), F.lit(1 - held).alias("came"))
+        return rows.select("batch_id", F.unhex(F.substring(row_hash_column(rows), 1, 32)).alias("hash"), F.lit(held).alias("held"), F.lit(1 - held).alias("came"))
 
     copies = hashed(stored, 1).unionByName(hashed(landed, 0)).groupBy("batch_id", "hash").agg(
         F.sum("held").alias("held"), F.sum("came").alias("came"))

@@ -46,6 +46,34 @@ def test_merge_is_idempotent_and_equals_full_build(spark, data_root, scratch):
     assert same_rows(monthly.read(), summaries.monthly_summary(full))
 
 
+def test_a_backlog_is_merged_batch_by_batch_but_months_are_rewritten_once(spark, scratch, monkeypatch):
+    march, april, may = (f"2024-0{m}-05 10:00:00" for m in (3, 4, 5))
+    rows = [txn("a", march, file="f1", ingested=T1, batch="B1"), txn("b", march, file="f1", ingested=T1, batch="B1"),
+            txn("a", april, amt=20.0, file="f2", ingested=T2, batch="B2"), txn("c", None, file="f2", ingested=T2, batch="B2"),
+            # B3 brings an older copy of "a", an invalid one of "b" and a time for "c".
+            txn("a", may, amt=30.0, file="f0", ingested=T1, batch="B3"), txn("b", may, amt=-1.0, file="f3", ingested=T2, batch="B3"),
+            txn("c", may, file="f3", ingested=T2, batch="B3"), txn("a", may, amt=40.0, file="f4", ingested=T2, batch="B4")]
+    lake = Lakehouse(spark, scratch)
+    lake.store.write(bronze_df(spark, rows), "bronze", "transactions", partition_by=("batch_id",))
+    monthly, refreshed, rewritten = MonthlyGold(spark, lake.store), [], []
+    refresh, write = MonthlyGold.refresh_months, SilverMerge._write_months
+
+    def recording(self, silver, months):
+        table = refresh(self, silver, months)
+        refreshed.append((set(months), sorted(normalized(table.collect()), key=repr)))
+        return table
+
+    monkeypatch.setattr(MonthlyGold, "refresh_months", recording)
+    monkeypatch.setattr(SilverMerge, "_write_months", lambda self, *args: rewritten.append(args[1]) or write(self, *args))
+    merge = merge_batches(spark, lake, lake.bronze(), AS_OF, monthly)
+    assert same_rows(merge.silver(), cleanse.build_silver(lake.bronze(), AS_OF))
+    for number, (_, table) in enumerate(refreshed, 1):
+        so_far = cleanse.build_silver(lake.bronze().where(F.substring("batch_id", 2, 1).cast("int") <= number), AS_OF)
+        assert table == sorted(normalized(summaries.monthly_summary(so_far).collect()), key=repr)
+    assert [months for months, _ in refreshed] == [{202403}, {202403, 202404, None}, {202403, 202404, 202405, None}, {202404, 202405}]
+    assert rewritten.count(("silver", "transactions")) == 2
+
+
 def test_reloading_a_batch_replaces_it(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     txns, manifest = inputs.read_card_txns(spark, data_dir), inputs.read_landing_files(spark, data_dir)

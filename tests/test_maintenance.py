@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cardflow import jobs
@@ -118,3 +119,11 @@ def test_compaction_puts_whole_files_together(spark, scratch):
     spread = placed.groupBy("part").agg(F.count_distinct("file").alias("files"), F.count("id").alias("rows"))
     assert (done["files_before"], done["files_after"]) == (4, 2)
     assert sorted(spread.collect()) == [(part, 1, 1000) for part in range(4)]
+
+
+def test_several_tasks_can_read_a_compacted_file(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(0, 2_500_000, 1, 4).select(F.xxhash64("id").alias("value")), "gold", "t")
+    assert store.compact("gold", "t")["files_after"] == 1
+    [path] = store.read("gold", "t").inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).num_row_groups > 1
